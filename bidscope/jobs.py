@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidscope.operators import movables as MV
 from bidscope.plans.batch import RunBatch
 
 
@@ -71,3 +72,105 @@ def region_discount_summary(spark: SparkSession, root: str) -> DataFrame:
         F.max("discount_rate").alias("max_discount"),
         F.count_if(F.col("discount_rate") >= 30).alias("deep"),
     )
+
+
+# ------------------------------------------------------------------ notices
+
+
+def notice_board_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Sale-notice rows of landed board pages with title, seq, date and detail link."""
+    b = _b(spark, root).board
+    return b.select("fetch_id", "pos", "run_id", "profile_no", "page_no", "number", "title", "seq",
+                    "write_text", "date_text", "detail_url")
+
+
+def notice_detail_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Title, post date, view count and summary of each landed detail page."""
+    d = _b(spark, root).details
+    return d.select("fetch_id", "run_id", "detail_url", "fetched_at", "title", "post_date", "views", "summary")
+
+
+def notice_attachments(spark: SparkSession, root: str) -> DataFrame:
+    """Named attachment links of each detail page, with absolute URLs."""
+    return _b(spark, root).attachments
+
+
+def notice_with_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Each board notice with its detail page, settled type and attachments."""
+    n = _b(spark, root).notice_detail
+    return n.select("board_fetch_id", "board_pos", "run_id", "detail_url", "detail_fetch_id",
+                    "detail_title", "summary", "views", "post_date", "notice_type", "attachments")
+
+
+def classify_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Notice type of each extracted notice."""
+    n = _b(spark, root).notice_detail
+    return n.select("board_fetch_id", "board_pos", "notice_type")
+
+
+def normalize_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows of board notices; a notice on two boards shares one id."""
+    r = _b(spark, root).notice_rows
+    return r.select("board_fetch_id", "board_pos", "run_id", "listing_id", "source", "search_name",
+                    "title", "region", "property_type", "auction_date", "status", "source_url")
+
+
+def notice_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """One notice listing per id per run."""
+    m = _b(spark, root).notice_merged
+    return m.select("run_id", "listing_id", "search_name", "title", "region", "property_type",
+                    "auction_date", "source_url")
+
+
+# ------------------------------------------------------------------ movables
+
+
+def movable_json_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Movable-goods candidates from JSON responses of the rule's known presets."""
+    j = _b(spark, root).movable_json
+    return j.select("fetch_id", "pos", "run_id", "preset", "rank_label", "title", "category",
+                    "search_text", "price", "detail_args")
+
+
+def movable_card_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Rank, category, title, price and detail ids of each rendered result card."""
+    c = _b(spark, root).movable_cards
+    return c.select("fetch_id", "run_id", "page_url", "pos", "rank", "category", "title", "price", "detail_args")
+
+
+def movable_cap(spark: SparkSession, root: str) -> DataFrame:
+    """The first max_items candidates per run and input kind, before any filter."""
+    c = _b(spark, root).movable_capped
+    return c.select("run_id", "kind", "fetch_id", "pos", F.col("rank").cast("int").alias("rank"))
+
+
+def category_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Capped candidates whose category passes the rule's include and exclude lists."""
+    b = _b(spark, root)
+    return MV.category_filter(b.movable_capped, b.land.movable_rules, b.movable_rule_id).select(
+        "run_id", "kind", "fetch_id", "pos")
+
+
+def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Capped candidates matching an include keyword and no exclude keyword."""
+    b = _b(spark, root)
+    return MV.keyword_filter(b.movable_capped, b.land.movable_rules, b.movable_rule_id).select(
+        "run_id", "kind", "fetch_id", "pos")
+
+
+def movable_source_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the surviving JSON candidates, else the surviving card candidates."""
+    return _b(spark, root).movable_kept.select("run_id", "kind", "fetch_id", "pos")
+
+
+def normalize_movables(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows of the kept movable candidates, keyed by their detail ids."""
+    r = _b(spark, root).movable_rows
+    return r.select("run_id", "listing_id", "source", "search_name", "title", "region", "property_type",
+                    "min_bid_price", "price_bucket", "status")
+
+
+def movable_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Capped, filtered movable listings of each run, one row per id."""
+    m = _b(spark, root).movable_merged
+    return m.select("run_id", "listing_id", "title", "property_type", "min_bid_price", "status")

@@ -17,6 +17,8 @@ from bidscope.operators import alerts as A
 from bidscope.operators import merge as M
 from bidscope.operators import normalize as N
 from bidscope.operators import state as ST
+from bidscope.operators import movables as MV
+from bidscope.operators import notices as NT
 from bidscope.sources import court as SC
 from bidscope.sources.landing import Landing
 
@@ -74,6 +76,58 @@ class RunBatch:
         matches = A.alert_filter(self.court_merged, self.court_new, self.flagship_rule())
         return A.ranked_alerts(matches)
 
+    # ------------------------------------------------------------ notices
+    @cached_property
+    def board(self) -> DataFrame:
+        return NT.board_notices(self.land.board_pages, self.land.board_profiles)
+
+    @cached_property
+    def details(self) -> DataFrame:
+        return NT.detail_fields(self.land.detail_pages)
+
+    @cached_property
+    def attachments(self) -> DataFrame:
+        return NT.attachments(self.details)
+
+    @cached_property
+    def notice_detail(self) -> DataFrame:
+        return NT.notice_with_detail(self.board, self.details)
+
+    @cached_property
+    def notice_rows(self) -> DataFrame:
+        return N.normalize_notices(self.notice_detail)
+
+    @cached_property
+    def notice_merged(self) -> DataFrame:
+        return M.merge_listings(M.union_sources(self.notice_rows))
+
+    # ------------------------------------------------------------ movables
+    @cached_property
+    def movable_json(self) -> DataFrame:
+        return MV.json_candidates(self.land.movable_pages, self.land.movable_rules, self.movable_rule_id)
+
+    @cached_property
+    def movable_cards(self) -> DataFrame:
+        return MV.card_candidates(self.land.movable_cards)
+
+    @cached_property
+    def movable_capped(self) -> DataFrame:
+        return MV.movable_cap(MV.candidates(self.movable_json, self.movable_cards),
+                              self.land.movable_rules, self.movable_rule_id)
+
+    @cached_property
+    def movable_kept(self) -> DataFrame:
+        survivors = MV.surviving(self.movable_capped, self.land.movable_rules, self.movable_rule_id)
+        return MV.source_fallback(survivors)
+
+    @cached_property
+    def movable_rows(self) -> DataFrame:
+        return N.normalize_movables(MV.with_detail_url(self.movable_kept))
+
+    @cached_property
+    def movable_merged(self) -> DataFrame:
+        return M.merge_listings(M.union_sources(self.movable_rows))
+
     def table(self, name: str) -> DataFrame:
         return getattr(self.land, name)
 
