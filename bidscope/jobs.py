@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.operators import movables as MV
+from bidscope.operators import reports as R
+from bidscope.operators import state as ST
 from bidscope.plans.batch import RunBatch
 
 
@@ -174,3 +176,132 @@ def movable_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Capped, filtered movable listings of each run, one row per id."""
     m = _b(spark, root).movable_merged
     return m.select("run_id", "listing_id", "title", "property_type", "min_bid_price", "status")
+
+
+# ------------------------------------------------------------------ all sources
+
+
+def union_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every court, notice and movable listing row of each run, repeats kept."""
+    return _b(spark, root).union.select("run_id", "listing_id", "source", "ord")
+
+
+def merge_listings(spark: SparkSession, root: str) -> DataFrame:
+    """One row per run and id: the best-scored row with all of its search names."""
+    return _b(spark, root).merged.select("run_id", "listing_id", "source", "search_name", "title",
+                                         "min_bid_price", "opportunity_score", "first_ord", "seen")
+
+
+def new_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Merged listings of each run whose id was not stored before that run."""
+    return _b(spark, root).new
+
+
+def listings_conform(spark: SparkSession, root: str) -> DataFrame:
+    """Stored listings in the current 22-column layout."""
+    return _b(spark, root).stored
+
+
+def listings_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table after every run's merged listings were upserted in order."""
+    b = _b(spark, root)
+    t = ST.upsert_all_runs(b.stored, b.merged)
+    return t.select("listing_id", "source", "min_bid_price", "appraisal_price", "created_at", "updated_at")
+
+
+def retention_prune(spark: SparkSession, root: str, as_of: str = "2026-04-01", months: int = 3) -> DataFrame:
+    """Stored listings kept by retention (sale date, else creation date, within N months)."""
+    kept = ST.retention_prune(_b(spark, root).stored, as_of, months)
+    return kept.select("listing_id", "auction_date", "created_at")
+
+
+def alert_filter(spark: SparkSession, root: str) -> DataFrame:
+    """New listings of each run that meet an enabled alert rule."""
+    return _b(spark, root).alert_matches.select("run_id", "rule_id", "listing_id")
+
+
+def ranked_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alert matches of each run and rule, best first."""
+    r = _b(spark, root).ranked_alerts
+    return r.select("run_id", "rule_id", F.col("rank").cast("int").alias("rank"), "listing_id")
+
+
+def new_notice_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's new notices, newest first."""
+    return _b(spark, root).notice_feed.select("run_id", F.col("rank").cast("int").alias("rank"), "listing_id")
+
+
+def new_movable_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's new movable listings by category, price and title."""
+    return _b(spark, root).movable_feed.select("run_id", F.col("rank").cast("int").alias("rank"), "listing_id")
+
+
+def top_discount(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the ten non-notice listings with the deepest discount."""
+    t = R.top_discount(_b(spark, root).merged)
+    return t.select("run_id", F.col("rank").cast("int").alias("rank"), "listing_id", "discount_rate", "opportunity_score")
+
+
+def top_opportunity(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the ten non-notice listings with the highest opportunity score."""
+    t = R.top_opportunity(_b(spark, root).merged)
+    return t.select("run_id", F.col("rank").cast("int").alias("rank"), "listing_id", "opportunity_score", "discount_rate")
+
+
+def latest_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the ten most recent notices."""
+    t = R.latest_notices(_b(spark, root).merged)
+    return t.select("run_id", F.col("rank").cast("int").alias("rank"), "listing_id", "auction_date")
+
+
+def first_fetched(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the first ten merged listings in fetch order."""
+    t = R.first_fetched(_b(spark, root).merged)
+    return t.select("run_id", F.col("rank").cast("int").alias("rank"), "listing_id")
+
+
+def search_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and search: source, region, reported total, page count, rows and error."""
+    b = _b(spark, root)
+    return b.search_summaries
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the same tables (registered as views under their table
+# names) that state what some jobs return; the tests compare the jobs with them.
+
+PRICE_BUCKETS_SQL = r"""
+WITH pages AS (
+  SELECT fetch_id, any_value(body) AS body FROM court_pages
+  WHERE error IS NULL AND body IS NOT NULL AND json_valid(body)
+  GROUP BY fetch_id
+), arr AS (
+  SELECT fetch_id, json_extract(body, '$.data.dlt_srchResult') AS a FROM pages
+  WHERE json_type(json_extract(body, '$.data.dlt_srchResult')) = 'ARRAY'
+), recs AS (
+  SELECT fetch_id, i AS pos, json_extract(a, '$[' || i || ']') AS r
+  FROM arr, range(CAST(json_array_length(a) AS BIGINT)) t(i)
+), typed AS (
+  SELECT fetch_id, pos, json_extract_string(r, '$.docid') AS listing_id,
+         CASE WHEN regexp_matches(replace(json_extract_string(r, '$.gamevalAmt'), ',', ''), '^\s*[+-]?[0-9]+\s*$')
+              THEN CAST(trim(replace(json_extract_string(r, '$.gamevalAmt'), ',', '')) AS BIGINT) END AS appraisal_price
+  FROM recs
+)
+SELECT fetch_id, CAST(pos AS INTEGER) AS pos, listing_id, appraisal_price,
+       CASE WHEN appraisal_price IS NULL THEN 'unknown'
+            WHEN appraisal_price <= 100000000 THEN 'under_1eok'
+            WHEN appraisal_price <= 300000000 THEN '1to3eok'
+            WHEN appraisal_price <= 500000000 THEN '3to5eok'
+            ELSE 'over_5eok' END AS price_bucket
+FROM typed
+"""
+
+RETENTION_PRUNE_SQL = r"""
+SELECT listing_id, auction_date, created_at FROM listings
+WHERE NOT coalesce(coalesce(auction_date, CAST(created_at AT TIME ZONE 'UTC' AS DATE))
+                   < CAST(DATE '2026-04-01' - INTERVAL 3 MONTH AS DATE), false)
+"""
+
+LISTINGS_CONFORM_SQL = r"""
+SELECT listing_id, source, search_name, price_bucket, opportunity_score, created_at, updated_at FROM listings
+"""

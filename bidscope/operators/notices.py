@@ -103,26 +103,38 @@ def latest_detail_per_url(details: DataFrame) -> DataFrame:
             .select("run_id", "detail_url", "d.*"))
 
 
+def attachment_array(links: Column, detail_url: Column) -> Column:
+    """``array<struct<name,url>>`` of named links in page order, computed in the row."""
+    scheme = F.regexp_extract(F.coalesce(detail_url, F.lit("")), r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1)
+    host = F.regexp_extract(F.coalesce(detail_url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1)
+
+    def to_att(link):
+        href = link["href"]
+        url = (F.when(href.isNull() | (href == ""), F.lit(""))
+                .when(href.startswith("http://") | href.startswith("https://"), href)
+                .otherwise(F.concat(scheme, F.lit("://"), host, href)))
+        return F.struct(C.clean_text(link["text"]).alias("name"), url.alias("url"))
+
+    named = F.transform(F.coalesce(links, F.array().cast("array<struct<pos:int,text:string,href:string>>")), to_att)
+    return F.filter(named, lambda a: (a["name"] != "") & (a["name"] != "바로보기"))
+
+
 def notice_with_detail(board: DataFrame, details: DataFrame) -> DataFrame:
     """Board notices with their parsed detail (same URL and run) and settled type.
 
     A notice without a usable detail keeps its row with NULL detail fields; the
-    type then comes from the board title alone.
+    type then comes from the board title alone.  Details are reduced to one per
+    (run, URL) and joined once; attachments are built inside the detail row.
     """
-    att = attachments(details)
-    att_arr = (att.groupBy("fetch_id")
-               .agg(F.array_sort(F.collect_list(F.struct("pos", "name", "url"))).alias("a"))
-               .select(F.col("fetch_id").alias("detail_fetch_id"),
-                       F.transform("a", lambda x: F.struct(x["name"].alias("name"), x["url"].alias("url"))).alias("attachments")))
+    empty = F.array().cast("array<struct<name:string,url:string>>")
     d = (latest_detail_per_url(details)
          .select("run_id", "detail_url", F.col("fetch_id").alias("detail_fetch_id"),
-                 F.col("title").alias("detail_title"), "summary", "views", "post_date")
-         .join(att_arr, "detail_fetch_id", "left"))
+                 F.col("title").alias("detail_title"), "summary", "views", "post_date",
+                 attachment_array(F.col("links"), F.col("detail_url")).alias("attachments")))
     j = board.withColumnRenamed("fetch_id", "board_fetch_id").withColumnRenamed("pos", "board_pos") \
         .join(d, ["run_id", "detail_url"], "left")
     has = F.col("detail_fetch_id").isNotNull()
     ntype = classify_notice(notice_type_text(F.col("title"), F.col("detail_title"), F.col("summary"), has))
     return (j.withColumn("notice_type", ntype)
-             .withColumn("attachments", F.when(has, F.coalesce("attachments", F.array().cast(
-                 "array<struct<name:string,url:string>>"))).otherwise(F.array().cast("array<struct<name:string,url:string>>")))
+             .withColumn("attachments", F.when(has, F.coalesce("attachments", empty)).otherwise(empty))
              .withColumnRenamed("search_name", "board_search_name"))

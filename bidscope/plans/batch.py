@@ -19,6 +19,7 @@ from bidscope.operators import normalize as N
 from bidscope.operators import state as ST
 from bidscope.operators import movables as MV
 from bidscope.operators import notices as NT
+from bidscope.operators import reports as R
 from bidscope.sources import court as SC
 from bidscope.sources.landing import Landing
 
@@ -128,6 +129,56 @@ class RunBatch:
     def movable_merged(self) -> DataFrame:
         return M.merge_listings(M.union_sources(self.movable_rows))
 
+    # ------------------------------------------------------------ all sources
+    @cached_property
+    def union(self) -> DataFrame:
+        return M.union_sources(self.court_rows, self.notice_rows, self.movable_rows)
+
+    @cached_property
+    def merged(self) -> DataFrame:
+        return M.merge_listings(self.union)
+
+    @cached_property
+    def stored(self) -> DataFrame:
+        return ST.listings_conform(self.land.listings)
+
+    @cached_property
+    def new(self) -> DataFrame:
+        return ST.new_listings(self.merged, self.stored)
+
+    @cached_property
+    def alert_matches(self) -> DataFrame:
+        return A.alert_filter(self.merged, self.new, self.land.alert_rules)
+
+    @cached_property
+    def ranked_alerts(self) -> DataFrame:
+        return A.ranked_alerts(self.alert_matches)
+
+    @cached_property
+    def notice_feed(self) -> DataFrame:
+        return A.new_notice_feed(self.merged, self.new)
+
+    @cached_property
+    def movable_feed(self) -> DataFrame:
+        return A.new_movable_feed(self.merged, self.new)
+
+    @cached_property
+    def run_ids(self) -> DataFrame:
+        """Every run that landed anything, one row per run."""
+        cols = [self.land.court_pages, self.land.board_pages, self.land.movable_pages, self.land.movable_cards]
+        out = None
+        for df in cols:
+            r = df.select("run_id")
+            out = r if out is None else out.unionByName(r)
+        return out.distinct()
+
+    @cached_property
+    def search_summaries(self) -> DataFrame:
+        L = self.land
+        return R.search_summaries(L.court_pages, self.court_scan, L.court_profiles, L.board_pages,
+                                  self.board, L.board_profiles, L.movable_pages, L.movable_cards,
+                                  self.movable_rows)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self.land, name)
 
