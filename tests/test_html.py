@@ -29,7 +29,7 @@ DETAIL = """<div class="top"><h3>상단</h3></div><div class="bbsView"><h4>체
 
 def test_detail_parts():
     has_view, body, title, links = _detail(DETAIL)
-    assert has_view and title == "상단"
+    assert has_view and title == "체화물품 재공고"
     assert "조회수 1,204 와인 외 2건 첨부파일" in body and ".a{}" not in body
     assert [(l["pos"], l["text"], l["href"]) for l in links] == [
         (0, "목록.xlsx", "/files/1"), (1, "바로보기", "/view/1"), (2, "빈 링크", None)]
