@@ -266,6 +266,121 @@ def search_summaries(spark: SparkSession, root: str) -> DataFrame:
     return b.search_summaries
 
 
+# ------------------------------------------------------------------ lots and market
+
+
+def workbook_rows(spark: SparkSession, root: str) -> DataFrame:
+    """First-sheet rows of each landed xlsx attachment as column letter → cell text."""
+    return _b(spark, root).workbook_rows
+
+
+def header_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Each workbook's header row index and label → column map."""
+    return _b(spark, root).header_rows
+
+
+def rows_under_header(spark: SparkSession, root: str) -> DataFrame:
+    """Workbook rows after the header as label → cell maps."""
+    return _b(spark, root).rows_under_header.select("fetch_id", "row_idx", "cells_by_label")
+
+
+def lot_items(spark: SparkSession, root: str) -> DataFrame:
+    """Typed lot items with unit price."""
+    return _b(spark, root).lot_items
+
+
+def top_items(spark: SparkSession, root: str) -> DataFrame:
+    """Each workbook's five items with the highest total price."""
+    t = _b(spark, root).top_items
+    return t.select("fetch_id", "row_idx", F.col("rank").cast("int").alias("rank"), "item_name", "auction_total_price")
+
+
+def first_workbook(spark: SparkSession, root: str) -> DataFrame:
+    """Each notice detail page's first spreadsheet attachment."""
+    return _b(spark, root).first_workbook.select("fetch_id", "detail_url", "name", "url")
+
+
+def item_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Apparel and liquor flags of each lot item and its price-lookup route."""
+    from bidscope.operators import lots as LT
+    c = LT.item_categories(_b(spark, root).lot_items)
+    return c.select("fetch_id", "row_idx", "is_apparel", "is_liquor", "route")
+
+
+def market_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Search query and lookup key of each workbook's top three items."""
+    return _b(spark, root).market_queries.select("fetch_id", "row_idx", "route", "query", "lookup_key")
+
+
+def offers_from_html(spark: SparkSession, root: str) -> DataFrame:
+    """Titled, priced offers of general-provider search pages."""
+    from bidscope.operators import market as MK
+    return MK.offers_from_html(_b(spark, root).land.market_pages)
+
+
+def offers_from_json(spark: SparkSession, root: str) -> DataFrame:
+    """Titled, priced offers of apparel-provider JSON responses."""
+    from bidscope.operators import market as MK
+    return MK.offers_from_json(_b(spark, root).land.market_pages)
+
+
+def offers_from_text(spark: SparkSession, root: str) -> DataFrame:
+    """Name/price pairs of liquor-provider responses."""
+    from bidscope.operators import market as MK
+    o = MK.offers_from_text(_b(spark, root).land.market_pages)
+    return o.select("fetch_id", "pos", "run_id", "lookup_key", "title", "price")
+
+
+def price_band_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Price bands of liquor responses that pair no offer."""
+    return _b(spark, root).price_bands
+
+
+def offer_match(spark: SparkSession, root: str) -> DataFrame:
+    """Offers whose titles match their search query well enough, with the score."""
+    m = _b(spark, root).offer_match
+    return m.select("fetch_id", "pos", "provider", "lookup_key", "title", "price", "match_score")
+
+
+def market_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum, median and best offer of each response's matched offers."""
+    q = _b(spark, root).market_quotes
+    return q.select("fetch_id", "provider", "lookup_key", "min_price", "median_price", "best_title", "best_score", "offers")
+
+
+def fallback_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes of apparel responses without a matched offer, from the first three valid offers."""
+    f = _b(spark, root).fallback_quotes
+    return f.select("fetch_id", "lookup_key", "min_price", "median_price", "best_title", "match_score", "source")
+
+
+def quote_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Each looked-up item's quote chosen by provider fallback order."""
+    q = _b(spark, root).item_quotes
+    return q.select("fetch_id", "row_idx", F.col("quote.source").alias("quote_source"),
+                    F.col("quote.min_price").alias("min_price"), F.col("quote.median_price").alias("median_price"),
+                    F.col("quote.range_min").alias("range_min"), F.col("quote.range_max").alias("range_max"),
+                    F.col("quote.best_title").alias("best_title"), F.col("quote.match_score").alias("match_score"))
+
+
+def notice_market_decision(spark: SparkSession, root: str) -> DataFrame:
+    """Per workbook: the item that sets the market comparison or status, and both results."""
+    return _b(spark, root).market_decisions
+
+
+def market_discount(spark: SparkSession, root: str) -> DataFrame:
+    """Per notice, the selected item's unit price against its market median as a discount."""
+    return _b(spark, root).market_discount.select(
+        "detail_url", "item_name", "query", "auction_unit_price", "market_median_price", "market_min_price",
+        "discount_vs_market_pct", "best_title", "best_url", "source")
+
+
+def item_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Each workbook's three item samples, the market-selected item first."""
+    p = _b(spark, root).item_preview
+    return p.select("fetch_id", F.col("sample_no").cast("int").alias("sample_no"), "row_idx", "item_name")
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the same tables (registered as views under their table
 # names) that state what some jobs return; the tests compare the jobs with them.

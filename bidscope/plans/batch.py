@@ -17,10 +17,13 @@ from bidscope.operators import alerts as A
 from bidscope.operators import merge as M
 from bidscope.operators import normalize as N
 from bidscope.operators import state as ST
+from bidscope.operators import lots as LT
+from bidscope.operators import market as MK
 from bidscope.operators import movables as MV
 from bidscope.operators import notices as NT
 from bidscope.operators import reports as R
 from bidscope.sources import court as SC
+from bidscope.sources import workbook as WB
 from bidscope.sources.landing import Landing
 
 # The rule shipped with the collector: Seoul apartments or multi-family homes
@@ -179,6 +182,87 @@ class RunBatch:
                                   self.board, L.board_profiles, L.movable_pages, L.movable_cards,
                                   self.movable_rows)
 
+    # ------------------------------------------------------------ lots and market
+    @cached_property
+    def workbook_rows(self) -> DataFrame:
+        return WB.workbook_rows(self.land.workbooks)
+
+    @cached_property
+    def header_rows(self) -> DataFrame:
+        return LT.header_rows(self.workbook_rows)
+
+    @cached_property
+    def rows_under_header(self) -> DataFrame:
+        return LT.rows_under_header(self.workbook_rows, self.header_rows)
+
+    @cached_property
+    def lot_items(self) -> DataFrame:
+        return LT.lot_items(self.rows_under_header)
+
+    @cached_property
+    def top_items(self) -> DataFrame:
+        return LT.top_items(self.lot_items)
+
+    @cached_property
+    def first_workbook(self) -> DataFrame:
+        return LT.first_workbook(self.details)
+
+    @cached_property
+    def market_queries(self) -> DataFrame:
+        meta = self.land.workbooks.select("fetch_id", "run_id")
+        return LT.market_queries(self.top_items).join(meta, "fetch_id")
+
+    @cached_property
+    def offers(self) -> DataFrame:
+        return MK.all_offers(self.land.market_pages)
+
+    @cached_property
+    def offer_match(self) -> DataFrame:
+        return MK.offer_match(self.offers)
+
+    @cached_property
+    def market_quotes(self) -> DataFrame:
+        return MK.market_quotes(self.offer_match)
+
+    @cached_property
+    def fallback_quotes(self) -> DataFrame:
+        json_offers = self.offers.filter(F.col("provider") == "apparel")
+        return MK.fallback_quotes(json_offers, self.offer_match)
+
+    @cached_property
+    def price_bands(self) -> DataFrame:
+        text = self.offers.filter(F.col("provider") == "liquor")
+        return MK.price_band_extract(self.land.market_pages, text)
+
+    @cached_property
+    def item_quotes(self) -> DataFrame:
+        tables = MK.quote_tables(self.land.market_pages, self.market_quotes, self.fallback_quotes, self.price_bands)
+        return MK.quote_fallback(self.market_queries, tables)
+
+    @cached_property
+    def market_decisions(self) -> DataFrame:
+        return MK.notice_market_decision(self.item_quotes)
+
+    @cached_property
+    def item_preview(self) -> DataFrame:
+        return MK.item_preview(self.top_items, self.market_decisions)
+
+    @cached_property
+    def notice_workbooks(self) -> DataFrame:
+        """Each detail page's first workbook joined to that workbook's fetch in the same run."""
+        wb = (self.land.workbooks.groupBy("run_id", "attachment_url")
+              .agg(F.max_by(F.col("fetch_id"), F.struct("fetched_at", "fetch_id")).alias("workbook_fetch_id")))
+        fw = self.first_workbook.join(self.details.select("fetch_id", "fetched_at"), "fetch_id")
+        return fw.join(wb, (fw["run_id"] == wb["run_id"]) & (fw["url"] == wb["attachment_url"]), "left") \
+                 .drop(wb["run_id"]).drop("attachment_url")
+
+    @cached_property
+    def market_discount(self) -> DataFrame:
+        d = self.market_decisions.filter(F.col("market_compare").isNotNull())
+        j = self.notice_workbooks.join(d, F.col("workbook_fetch_id") == d["fetch_id"]).drop(d["fetch_id"])
+        best = j.groupBy("detail_url").agg(F.max_by(F.col("market_compare"), F.struct("fetched_at", "fetch_id")).alias("c"))
+        return best.select("detail_url", "c.*")
+
     def table(self, name: str) -> DataFrame:
         return getattr(self.land, name)
 
