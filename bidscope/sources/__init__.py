@@ -1,0 +1,15 @@
+"""Readers of landed payload tables and the code that extracts records from them."""
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Serialize a module's functions by value into Python tasks.
+
+    Extraction functions run inside ``mapInPandas`` on executors, which need
+    not have this package installed; pickling by value sends the code with
+    the task instead of a module reference.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

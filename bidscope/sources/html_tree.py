@@ -10,6 +10,7 @@ provided: by tag, by class, by attribute and by ancestor.
 from __future__ import annotations
 
 from html.parser import HTMLParser
+from bidscope.sources import ship_with_tasks
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -119,3 +120,6 @@ def by_tag(tag: str):
 
 def by_tag_class(tag: str | None, cls: str):
     return lambda el: (tag is None or el.tag == tag) and el.has_class(cls)
+
+
+ship_with_tasks(__name__)

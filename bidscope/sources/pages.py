@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.sources.html_tree import by_tag, by_tag_class, parse_html
+from bidscope.sources import ship_with_tasks
 
 BOARD_ROWS_SCHEMA = (
     "fetch_id long, pos int, number_text string, subject_text string, link_text string, "
@@ -126,3 +127,6 @@ def general_offer_cells(pages: DataFrame, limit: int = 5) -> DataFrame:
 
     src = pages.select("fetch_id", "body")
     return src.mapInPandas(run, GENERAL_OFFERS_SCHEMA)
+
+
+ship_with_tasks(__name__)
