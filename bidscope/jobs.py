@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidscope.operators import messages as MS
 from bidscope.operators import movables as MV
 from bidscope.operators import reports as R
 from bidscope.operators import state as ST
+from bidscope.plans import store as SO
 from bidscope.plans.batch import RunBatch
 
 
@@ -197,21 +199,45 @@ def new_listings(spark: SparkSession, root: str) -> DataFrame:
     return _b(spark, root).new
 
 
-def listings_conform(spark: SparkSession, root: str) -> DataFrame:
-    """Stored listings in the current 22-column layout."""
-    return _b(spark, root).stored
+def listings_conform(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Stored listings in the current 22-column layout, written as the conformed table."""
+    path = SO.table_path(SO.store_dir(spark, store), "listings_conformed")
+    SO.write_table(_b(spark, root).stored, path)
+    t = SO.read_back(spark, path)
+    return t.select("listing_id", "source", "search_name", "price_bucket", "opportunity_score", "created_at", "updated_at")
 
 
-def listings_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The stored table after every run's merged listings were upserted in order."""
+def listings_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stored table after every run's merged listings were upserted in order.
+
+    Writes each run's upserted rows (``listings_versions``, partitioned by run:
+    the rows a run inserted or overwrote, with their times), the table after
+    the last run (``listings``) and the inserted and updated counts per run.
+    """
     b = _b(spark, root)
-    t = ST.upsert_all_runs(b.stored, b.merged)
+    out = SO.store_dir(spark, store)
+    SO.write_table(ST.run_versions(b.stored, b.merged), SO.table_path(out, "listings_versions"), ("run_id",))
+    SO.write_table(ST.upsert_counts(b.stored, b.merged), SO.table_path(out, "upsert_counts"))
+    path = SO.table_path(out, "listings")
+    SO.write_table(ST.upsert_all_runs(b.stored, b.merged), path)
+    t = SO.read_back(spark, path)
     return t.select("listing_id", "source", "min_bid_price", "appraisal_price", "created_at", "updated_at")
 
 
-def retention_prune(spark: SparkSession, root: str, as_of: str = "2026-04-01", months: int = 3) -> DataFrame:
-    """Stored listings kept by retention (sale date, else creation date, within N months)."""
-    kept = ST.retention_prune(_b(spark, root).stored, as_of, months)
+def retention_prune(spark: SparkSession, root: str, as_of: str = "2026-04-01", months: int = 3,
+                    store: str | None = None) -> DataFrame:
+    """Stored listings kept by retention (sale date, else creation date, within N months).
+
+    Writes the pruned table and a one-row table with the number of deleted rows.
+    """
+    stored = _b(spark, root).stored
+    out = SO.store_dir(spark, store)
+    path = SO.table_path(out, "listings_pruned")
+    SO.write_table(ST.retention_prune(stored, as_of, months), path)
+    kept = SO.read_back(spark, path)
+    deleted = stored.groupBy().agg(F.count_if(~ST.retention_keep(F.to_date(F.lit(as_of)), months)).alias("deleted"))
+    SO.write_table(deleted.select(F.lit(as_of).alias("as_of"), F.lit(months).alias("months"), "deleted"),
+                   SO.table_path(out, "prune_counts"))
     return kept.select("listing_id", "auction_date", "created_at")
 
 
@@ -381,6 +407,113 @@ def item_preview(spark: SparkSession, root: str) -> DataFrame:
     return p.select("fetch_id", F.col("sample_no").cast("int").alias("sample_no"), "row_idx", "item_name")
 
 
+# ------------------------------------------------------------------ enrichment
+
+
+def needs_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Notices of each run whose stored (else batch) raw record lacks samples or a market result."""
+    return _b(spark, root).needs.select("run_id", "listing_id")
+
+
+def enrichment_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the five latest notices needing enrichment plus every new one needing it."""
+    return _b(spark, root).targets.select("run_id", "listing_id")
+
+
+def notice_lot_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Item samples, market comparison and status of each run's target notices."""
+    e = _b(spark, root).enrichment
+    return e.select("run_id", "listing_id", "detail_url", "workbook_url", "item_samples",
+                    "market_compare", "market_status")
+
+
+def enrichment_writeback(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Enriched notice rows with the enrichment merged into raw_json, upserted into listings.
+
+    Writes the rewritten rows (``notice_enrichment``, partitioned by run) and
+    the listings table after upserting every run's batch with them.
+    """
+    b = _b(spark, root)
+    out = SO.store_dir(spark, store)
+    path = SO.table_path(out, "notice_enrichment")
+    SO.write_table(b.writeback, path, ("run_id",))
+    SO.write_table(ST.upsert_all_runs(b.stored, b.merged_enriched), SO.table_path(out, "listings_enriched"))
+    w = SO.read_back(spark, path)
+    return w.select("run_id", "listing_id", "sample_count", "has_compare")
+
+
+def regulatory_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Regulated-goods labels and caution note of each notice, from title, summary and items."""
+    n = _b(spark, root).latest_notices_with_samples
+    text = MS.regulatory_text(F.col("title"), F.col("summary"), F.col("item_samples"))
+    return n.select("listing_id", MS.regulatory_flags(text).alias("flags"), MS.regulatory_note(text).alias("note"))
+
+
+def flagged_items(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct names of each notice's item samples that hit a regulated-goods word."""
+    n = _b(spark, root).latest_notices_with_samples.filter(F.size("item_samples") > 0)
+    return n.select("listing_id", MS.flagged_item_names(F.col("item_samples")).alias("names"))
+
+
+# ------------------------------------------------------------------ messages and outbox
+
+
+def court_alert_text(spark: SparkSession, root: str) -> DataFrame:
+    """Message text of each court listing among a run's alert matches."""
+    a = _b(spark, root).ranked_alerts.filter(F.col("source") == "courtauction")
+    return a.select("run_id", "rule_id", F.col("rank").cast("int").alias("rank"), "listing_id",
+                    MS.court_message().alias("message"))
+
+
+def notice_alert_text(spark: SparkSession, root: str) -> DataFrame:
+    """Message text of each new notice of a run, with items, market line, flags and summary."""
+    f = _b(spark, root).notice_feed_enriched
+    return f.select("run_id", F.col("rank").cast("int").alias("rank"), "listing_id", MS.notice_message().alias("message"))
+
+
+def movable_alert_text(spark: SparkSession, root: str) -> DataFrame:
+    """Message text of each new movable listing of a run."""
+    f = _b(spark, root).movable_feed
+    return f.select("run_id", F.col("rank").cast("int").alias("rank"), "listing_id", MS.movable_message().alias("message"))
+
+
+def alert_outbox(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Each run's alert, notice and movable feeds routed to channels, appended idempotently.
+
+    The outbox is partitioned by run and each write replaces the partitions of
+    the runs it holds, so re-running a run never adds its rows twice.
+    """
+    path = SO.table_path(SO.store_dir(spark, store), "outbox")
+    SO.write_table(_b(spark, root).outbox, path, ("run_id",))
+    o = SO.read_back(spark, path)
+    return o.select("run_id", "feed", "rule_id", "listing_id", "channel", "rank")
+
+
+# ------------------------------------------------------------------ checks, totals, report
+
+
+def landing_quarantine(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Unusable landed payloads with the first reason that applies, written as the quarantine table."""
+    path = SO.table_path(SO.store_dir(spark, store), "quarantine")
+    SO.write_table(_b(spark, root).quarantine, path)
+    return SO.read_back(spark, path).select("table_name", "fetch_id", "run_id", "reason", "dup_count")
+
+
+def profile_match(spark: SparkSession, root: str) -> DataFrame:
+    """Court records matched to every saved search whose codes and ranges they satisfy."""
+    return _b(spark, root).profile_match
+
+
+def run_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Headline counts of each run: totals, pages, merged, new, feeds, stored and pruned rows."""
+    return _b(spark, root).run_totals
+
+
+def notice_digest(spark: SparkSession, root: str) -> DataFrame:
+    """The report's digest cells of each run's notices, newest first."""
+    return _b(spark, root).digest
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the same tables (registered as views under their table
 # names) that state what some jobs return; the tests compare the jobs with them.

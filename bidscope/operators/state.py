@@ -97,6 +97,24 @@ def upsert_all_runs(stored: DataFrame, merged: DataFrame) -> DataFrame:
     return listings_conform(j.select(*cols))
 
 
+def run_versions(stored: DataFrame, merged: DataFrame) -> DataFrame:
+    """The rows each run wrote to the table: its merged rows with their times.
+
+    Together with the stored table these are every run's snapshot: the table
+    after run ``r`` is, per id, the version of the last run up to ``r`` that
+    brought it, else the stored row.  ``created_at`` is the stored one, else
+    the time of the id's first run; ``updated_at`` is the run's time.
+    """
+    first = merged.groupBy("listing_id").agg(F.min("run_id").alias("_first_run"))
+    s = stored.select("listing_id", F.col("created_at").alias("_stored_created"))
+    v = typed_listing(merged, extra=("run_id",)).join(first, "listing_id").join(s, "listing_id", "left")
+    return v.select(
+        "run_id", *STORE_COLUMNS[:-2],
+        F.coalesce(F.col("_stored_created"), run_time(F.col("_first_run"))).alias("created_at"),
+        run_time(F.col("run_id")).alias("updated_at"),
+    )
+
+
 def upsert_counts(stored: DataFrame, merged: DataFrame) -> DataFrame:
     """Per run: inserted (new) and updated (already present) id counts."""
     new = new_listings(merged, stored).select("run_id", "listing_id", F.lit(1).alias("is_new"))

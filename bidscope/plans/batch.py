@@ -17,6 +17,9 @@ from bidscope.operators import alerts as A
 from bidscope.operators import merge as M
 from bidscope.operators import normalize as N
 from bidscope.operators import state as ST
+from bidscope.operators import enrich as EN
+from bidscope.operators import messages as MS
+from bidscope.operators import quality as QA
 from bidscope.operators import lots as LT
 from bidscope.operators import market as MK
 from bidscope.operators import movables as MV
@@ -25,6 +28,7 @@ from bidscope.operators import reports as R
 from bidscope.sources import court as SC
 from bidscope.sources import workbook as WB
 from bidscope.sources.landing import Landing
+from bidscope.plans.store import shared_dir
 
 # The rule shipped with the collector: Seoul apartments or multi-family homes
 # appraised at most 500,000,000 won and discounted at least 30 percent.
@@ -43,13 +47,27 @@ class RunBatch:
     """All frames of the daily job over the tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, *, alert_rule_id: int = 1,
-                 movable_rule_id: int = 1, retain_months: int = 3):
+                 movable_rule_id: int = 1, retain_months: int = 3, materialize: bool = True):
         self.spark = spark
         self.root = root
         self.land = Landing(spark, root)
         self.alert_rule_id = alert_rule_id
         self.movable_rule_id = movable_rule_id
         self.retain_months = retain_months
+        self.materialize = materialize
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialize a frame that several outputs read, cutting its lineage.
+
+        The frame is written once to the session's checkpoint folder, so the
+        markup and workbook extraction behind it runs once per job, and a lost
+        executor re-reads the files instead of recomputing from the landing
+        tables.
+        """
+        if not self.materialize:
+            return df
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # ------------------------------------------------------------ court
     @cached_property
@@ -83,11 +101,11 @@ class RunBatch:
     # ------------------------------------------------------------ notices
     @cached_property
     def board(self) -> DataFrame:
-        return NT.board_notices(self.land.board_pages, self.land.board_profiles)
+        return self.keep(NT.board_notices(self.land.board_pages, self.land.board_profiles))
 
     @cached_property
     def details(self) -> DataFrame:
-        return NT.detail_fields(self.land.detail_pages)
+        return self.keep(NT.detail_fields(self.land.detail_pages))
 
     @cached_property
     def attachments(self) -> DataFrame:
@@ -139,7 +157,7 @@ class RunBatch:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return M.merge_listings(self.union)
+        return self.keep(M.merge_listings(self.union))
 
     @cached_property
     def stored(self) -> DataFrame:
@@ -185,7 +203,7 @@ class RunBatch:
     # ------------------------------------------------------------ lots and market
     @cached_property
     def workbook_rows(self) -> DataFrame:
-        return WB.workbook_rows(self.land.workbooks)
+        return self.keep(WB.workbook_rows(self.land.workbooks))
 
     @cached_property
     def header_rows(self) -> DataFrame:
@@ -214,7 +232,7 @@ class RunBatch:
 
     @cached_property
     def offers(self) -> DataFrame:
-        return MK.all_offers(self.land.market_pages)
+        return self.keep(MK.all_offers(self.land.market_pages))
 
     @cached_property
     def offer_match(self) -> DataFrame:
@@ -263,6 +281,95 @@ class RunBatch:
         best = j.groupBy("detail_url").agg(F.max_by(F.col("market_compare"), F.struct("fetched_at", "fetch_id")).alias("c"))
         return best.select("detail_url", "c.*")
 
+    # ------------------------------------------------------------ enrichment
+    @cached_property
+    def needs(self) -> DataFrame:
+        return EN.needs_enrichment(self.merged, self.stored)
+
+    @cached_property
+    def targets(self) -> DataFrame:
+        return EN.enrichment_targets(self.needs, self.new)
+
+    @cached_property
+    def workbook_samples(self) -> DataFrame:
+        return EN.workbook_samples(self.item_preview, self.item_quotes, self.market_decisions)
+
+    def lot_enrichment(self, targets: DataFrame) -> DataFrame:
+        return EN.notice_lot_enrichment(targets, self.merged, self.land.workbooks,
+                                        self.workbook_samples, self.market_decisions)
+
+    @cached_property
+    def enrichment(self) -> DataFrame:
+        return self.lot_enrichment(self.targets)
+
+    @cached_property
+    def writeback(self) -> DataFrame:
+        return EN.enrichment_writeback(self.enrichment, self.merged)
+
+    @cached_property
+    def merged_enriched(self) -> DataFrame:
+        """The merged batch with enriched notices' raw records replaced."""
+        wb = self.writeback.select("run_id", "listing_id", F.col("raw_json").alias("_raw"))
+        return (self.merged.join(wb, ["run_id", "listing_id"], "left")
+                .withColumn("raw_json", F.coalesce(F.col("_raw"), F.col("raw_json"))).drop("_raw"))
+
+    @cached_property
+    def notice_feed_enriched(self) -> DataFrame:
+        return A.new_notice_feed(self.merged_enriched, self.new)
+
+    @cached_property
+    def outbox(self) -> DataFrame:
+        alerts = self.ranked_alerts.drop("raw_json").join(
+            self.merged_enriched.select("run_id", "listing_id", "raw_json"), ["run_id", "listing_id"])
+        return MS.alert_outbox(alerts, self.notice_feed_enriched, self.movable_feed)
+
+    # ------------------------------------------------------------ regulated goods
+    @cached_property
+    def notice_samples(self) -> DataFrame:
+        """Item samples of every merged notice, from its run's first workbook."""
+        notices = self.merged.filter(F.col("source") == N.SOURCE_NOTICE).select("run_id", "listing_id")
+        return self.lot_enrichment(notices)
+
+    @cached_property
+    def latest_notices_with_samples(self) -> DataFrame:
+        """Each notice id's row of the last run that brings it, with that run's samples."""
+        rows = self.merged.filter(F.col("source") == N.SOURCE_NOTICE).join(
+            self.notice_samples.select("run_id", "listing_id", "item_samples"), ["run_id", "listing_id"], "left")
+        summary = F.get_json_object(F.col("raw_json"), "$.detail_summary")
+        last = (rows.groupBy("listing_id")
+                .agg(F.max_by(F.struct("title", summary.alias("summary"), "item_samples"), F.col("run_id")).alias("r")))
+        return last.select("listing_id", "r.*")
+
+    # ------------------------------------------------------------ landing checks
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        raw = {name: self.land.table(name) for name in
+               ("court_pages", "board_pages", "detail_pages", "workbooks", "market_pages", "movable_pages",
+                "movable_cards")}
+        bad = self.workbook_rows.filter(F.col("error").isNotNull() & ~F.col("error").startswith("fetch error")
+                                        & (F.col("error") != "empty content")).select("fetch_id")
+        return QA.landing_quarantine(raw, bad)
+
+    @cached_property
+    def profile_match(self) -> DataFrame:
+        return QA.profile_match(QA.court_records(self.court_scan_codes), self.land.court_profiles)
+
+    # ------------------------------------------------------------ run totals
+    @cached_property
+    def history(self) -> DataFrame:
+        return ST.listing_history(self.stored, self.merged, self.run_ids, self.retain_months)
+
+    @cached_property
+    def run_totals(self) -> DataFrame:
+        base = self.stored.groupBy().agg(F.count(F.lit(1)).alias("base"))
+        alerts = self.ranked_alerts.filter(F.col("rule_id") == self.alert_rule_id)
+        return R.run_totals(self.run_ids, self.search_summaries, self.merged, self.new, alerts,
+                            self.notice_feed, self.movable_feed, self.history, base)
+
+    @cached_property
+    def digest(self) -> DataFrame:
+        return R.notice_digest(self.merged_enriched)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self.land, name)
 

@@ -96,6 +96,11 @@ def dedup_fetches(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["fetch_id"])
 
 
+# Landing tables whose fetches can be delivered more than once.  The others hold
+# each fetch_id once, so they are read without the de-duplicating shuffle.
+REDELIVERED = frozenset(["court_pages", "board_pages", "workbooks"])
+
+
 class Landing:
     """Lazily opened tables under one root folder.
 
@@ -120,7 +125,7 @@ class Landing:
 
     @cached_property
     def detail_pages(self) -> DataFrame:
-        return dedup_fetches(self.table("detail_pages"))
+        return self.table("detail_pages")
 
     @cached_property
     def workbooks(self) -> DataFrame:
@@ -128,15 +133,15 @@ class Landing:
 
     @cached_property
     def market_pages(self) -> DataFrame:
-        return dedup_fetches(self.table("market_pages"))
+        return self.table("market_pages")
 
     @cached_property
     def movable_pages(self) -> DataFrame:
-        return dedup_fetches(self.table("movable_pages"))
+        return self.table("movable_pages")
 
     @cached_property
     def movable_cards(self) -> DataFrame:
-        return dedup_fetches(self.table("movable_cards"))
+        return self.table("movable_cards")
 
     @cached_property
     def listings(self) -> DataFrame:
