@@ -97,15 +97,15 @@ def strict_float(c) -> Column:
 
 
 def contains_any(text: Column, words) -> Column:
-    """True if ``text`` contains any non-empty word of a literal list as a substring."""
-    words = [w for w in words if w]
+    """True if ``text`` contains any non-empty word of a literal list as a substring.
+
+    One regular expression of quoted alternatives is used, so a long word list
+    stays a single expression in the generated code.
+    """
+    words = [w for w in dict.fromkeys(words) if w]
     if not words:
         return F.lit(False)
-    out = None
-    for w in words:
-        e = F.instr(text, w) > 0
-        out = e if out is None else (out | e)
-    return out
+    return F.coalesce(text.rlike("|".join(f"\\Q{w}\\E" for w in words)), F.lit(False))
 
 
 def array_contains_any(text: Column, words: Column) -> Column:

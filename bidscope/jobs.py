@@ -468,7 +468,7 @@ def court_alert_text(spark: SparkSession, root: str) -> DataFrame:
 def notice_alert_text(spark: SparkSession, root: str) -> DataFrame:
     """Message text of each new notice of a run, with items, market line, flags and summary."""
     f = _b(spark, root).notice_feed_enriched
-    return f.select("run_id", F.col("rank").cast("int").alias("rank"), "listing_id", MS.notice_message().alias("message"))
+    return MS.with_notice_message(f).select("run_id", F.col("rank").cast("int").alias("rank"), "listing_id", "message")
 
 
 def movable_alert_text(spark: SparkSession, root: str) -> DataFrame:
@@ -553,3 +553,37 @@ WHERE NOT coalesce(coalesce(auction_date, CAST(created_at AT TIME ZONE 'UTC' AS
 LISTINGS_CONFORM_SQL = r"""
 SELECT listing_id, source, search_name, price_bucket, opportunity_score, created_at, updated_at FROM listings
 """
+
+
+# ------------------------------------------------------------------ whole job
+
+
+def daily_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The whole daily job over every landed run, all outputs written; returns run totals."""
+    from bidscope.plans.daily import run_days
+    return run_days(spark, root, SO.input_store(spark, root, store))
+
+
+def report_lines(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Each run's Markdown report lines (totals header and six sections), written by run."""
+    from bidscope.plans.daily import run_days
+    out = SO.input_store(spark, root, store)
+    runs = run_days(spark, root, out).select("run_id")
+    lines = SO.read_back(spark, SO.table_path(out, "report")).join(runs, "run_id", "left_semi")
+    return lines.select("run_id", "section_no", "line_no", "line")
+
+
+def incremental_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Landed runs processed as they arrive with Structured Streaming; the listings table after them."""
+    from bidscope.streaming.incremental import incremental_run as run
+    t = run(spark, root, SO.table_path(SO.input_store(spark, root, store), "stream"))
+    return t.select("listing_id", "source", "min_bid_price", "created_at", "updated_at")
+
+
+def alert_stream_outbox(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The outbox the incremental job filled: every run's messages, once each."""
+    from bidscope.streaming.incremental import incremental_run as run
+    out = SO.table_path(SO.input_store(spark, root, store), "stream")
+    run(spark, root, out)
+    o = SO.read_back(spark, SO.table_path(out, "outbox"))
+    return o.select("run_id", "feed", "rule_id", "listing_id", "channel")

@@ -47,10 +47,13 @@ class RunBatch:
     """All frames of the daily job over the tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, *, alert_rule_id: int = 1,
-                 movable_rule_id: int = 1, retain_months: int = 3, materialize: bool = True):
+                 movable_rule_id: int = 1, retain_months: int = 3, materialize: bool = True,
+                 runs: DataFrame | None = None, state: DataFrame | None = None, skip_failed_runs: bool = False):
         self.spark = spark
         self.root = root
-        self.land = Landing(spark, root)
+        self.land = Landing(spark, root, runs)
+        self.state = state
+        self.skip_failed_runs = skip_failed_runs
         self.alert_rule_id = alert_rule_id
         self.movable_rule_id = movable_rule_id
         self.retain_months = retain_months
@@ -155,13 +158,25 @@ class RunBatch:
     def union(self) -> DataFrame:
         return M.union_sources(self.court_rows, self.notice_rows, self.movable_rows)
 
+    @cached_property
+    def failed_runs(self) -> DataFrame:
+        """Runs whose court pages, or whose board pages, all failed to fetch."""
+        def all_failed(df: DataFrame) -> DataFrame:
+            return (df.groupBy("run_id").agg(F.count_if(F.col("error").isNull()).alias("ok"))
+                    .filter(F.col("ok") == 0).select("run_id"))
+        return all_failed(self.land.court_pages).unionByName(all_failed(self.land.board_pages)).distinct()
+
     @cached_property
     def merged(self) -> DataFrame:
-        return self.keep(M.merge_listings(self.union))
+        m = M.merge_listings(self.union)
+        if self.skip_failed_runs:
+            m = m.join(F.broadcast(self.failed_runs), "run_id", "left_anti")
+        return self.keep(m)
 
     @cached_property
     def stored(self) -> DataFrame:
-        return ST.listings_conform(self.land.listings)
+        """The listings table before the first run: ``state`` if given, else the stored table."""
+        return ST.listings_conform(self.state if self.state is not None else self.land.listings)
 
     @cached_property
     def new(self) -> DataFrame:
@@ -255,11 +270,11 @@ class RunBatch:
     @cached_property
     def item_quotes(self) -> DataFrame:
         tables = MK.quote_tables(self.land.market_pages, self.market_quotes, self.fallback_quotes, self.price_bands)
-        return MK.quote_fallback(self.market_queries, tables)
+        return self.keep(MK.quote_fallback(self.market_queries, tables))
 
     @cached_property
     def market_decisions(self) -> DataFrame:
-        return MK.notice_market_decision(self.item_quotes)
+        return self.keep(MK.notice_market_decision(self.item_quotes))
 
     @cached_property
     def item_preview(self) -> DataFrame:
@@ -310,8 +325,8 @@ class RunBatch:
     def merged_enriched(self) -> DataFrame:
         """The merged batch with enriched notices' raw records replaced."""
         wb = self.writeback.select("run_id", "listing_id", F.col("raw_json").alias("_raw"))
-        return (self.merged.join(wb, ["run_id", "listing_id"], "left")
-                .withColumn("raw_json", F.coalesce(F.col("_raw"), F.col("raw_json"))).drop("_raw"))
+        return self.keep(self.merged.join(wb, ["run_id", "listing_id"], "left")
+                         .withColumn("raw_json", F.coalesce(F.col("_raw"), F.col("raw_json"))).drop("_raw"))
 
     @cached_property
     def notice_feed_enriched(self) -> DataFrame:

@@ -15,6 +15,7 @@ of from the landing tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -43,6 +44,15 @@ def store_dir(spark: SparkSession, store: str | None = None) -> str:
     return store if store else os.path.join(shared_dir(spark), STORE_NAME)
 
 
+def input_store(spark: SparkSession, root: str, store: str | None = None) -> str:
+    """The store folder of one input folder: ``store`` if given, else a folder
+    under the shared folder named after the input, so two inputs never share state."""
+    if store:
+        return store
+    tag = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
+    return os.path.join(store_dir(spark), "inputs", tag)
+
+
 def table_path(store: str, name: str, *parts: str) -> str:
     return os.path.join(store, name, *parts)
 

@@ -11,6 +11,7 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, I, D, TS, B, BIN = (
@@ -108,12 +109,17 @@ class Landing:
     tables are de-duplicated by ``fetch_id`` on access.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, runs: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self.runs = runs
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """The table; landing tables are limited to ``runs`` (a frame of run ids) if given."""
+        df = read_table(self.spark, self.root, name)
+        if self.runs is not None and name in PAYLOAD_COLUMN:
+            df = df.join(F.broadcast(self.runs.select("run_id")), "run_id", "left_semi")
+        return df
 
     @cached_property
     def court_pages(self) -> DataFrame:
