@@ -60,7 +60,8 @@ def offers_from_json(pages: DataFrame, limit: int = 5) -> DataFrame:
     """Apparel provider: the first ``limit`` list elements with a title and a price."""
     src = _ok(pages, "apparel").filter(F.try_parse_json("body").isNotNull())
     ex = src.select("fetch_id", "run_id", "lookup_key",
-                    F.posexplode(F.slice(F.from_json("body", _APPAREL_PAGE)["data"]["list"], 1, limit)).alias("pos", "it"))
+                    F.posexplode_outer(F.slice(F.from_json("body", _APPAREL_PAGE)["data"]["list"], 1, limit)).alias("pos", "it")
+                    ).filter(F.col("pos").isNotNull())
     p = C.strict_int(F.col("it.price"))
     price = F.when(p.isNotNull() & (p != 0), p).otherwise(C.strict_int(F.col("it.normalPrice")))
     return (ex.select("fetch_id", F.col("pos").cast("int").alias("pos"), "run_id", "lookup_key",

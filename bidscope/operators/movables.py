@@ -51,7 +51,8 @@ def json_candidates(pages: DataFrame, rules: DataFrame, rule_id: int = 1) -> Dat
           .join(known, "preset", "left_semi")
           .join(rule, "preset"))
     ex = ok.select("fetch_id", "run_id", "preset", "preset_pos", "profile_no",
-                   F.posexplode(F.from_json("body", MOVABLE_PAGE_SCHEMA)["result"]["rtnList"]).alias("pos", "it"))
+                   F.posexplode_outer(F.from_json("body", MOVABLE_PAGE_SCHEMA)["result"]["rtnList"]).alias("pos", "it")
+                   ).filter(F.col("pos").isNotNull())
     parent = preset_labels()[F.col("preset")]
     leaf = py_strip(F.coalesce(C.nonblank("it.ctgrNm"), C.nonblank("it.ctgrFullNm"), F.lit("")))
     category = F.when(F.length(leaf) > 0, F.concat(parent, F.lit(" / "), leaf)).otherwise(parent)

@@ -40,13 +40,15 @@ def court_page_scan(pages: DataFrame, keep_codes: bool = False) -> DataFrame:
     Failed fetches, NULL or invalid bodies and pages without the record array give
     no rows.  Values stay exactly as the strings in the payload.
     """
-    parsed = parse_court_pages(pages).filter(F.col("page.data.dlt_srchResult").isNotNull())
-    exploded = parsed.select(
+    # posexplode_outer keeps the optimizer from inferring a filter on the array,
+    # which would parse every body a second and third time; the empty rows it
+    # adds for pages without records are dropped right after.
+    exploded = parse_court_pages(pages).select(
         "fetch_id", "run_id", "search_name", "profile_no", "page_no", "fetched_at",
         F.col("page.data.dma_pageInfo.totalCnt").alias("total_cnt"),
         F.col("page.data.dma_pageInfo.pageSize").alias("page_size"),
-        F.posexplode("page.data.dlt_srchResult").alias("pos", "rec"),
-    )
+        F.posexplode_outer("page.data.dlt_srchResult").alias("pos", "rec"),
+    ).filter(F.col("pos").isNotNull())
     keys = COURT_RECORD_KEYS + (COURT_CODE_KEYS if keep_codes else [])
     extra = ["fetched_at"] if keep_codes else []
     return exploded.select(

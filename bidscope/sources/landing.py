@@ -93,8 +93,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def dedup_fetches(df: DataFrame) -> DataFrame:
-    """One row per ``fetch_id``: repeated deliveries of a fetch are identical copies."""
-    return df.dropDuplicates(["fetch_id"])
+    """One row per ``fetch_id``: repeated deliveries of a fetch are identical copies.
+
+    Only the ids are shuffled to find fetches delivered more than once; rows of
+    fetches delivered once pass through without moving their payload, and only
+    the repeated ones are de-duplicated.  Whether the repeated ids are
+    broadcast is left to the planner's size check.
+    """
+    repeated = (df.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_copies"))
+                .filter(F.col("_copies") > 1).select("fetch_id"))
+    once = df.join(repeated, "fetch_id", "left_anti")
+    again = df.join(repeated, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    return once.unionByName(again)
 
 
 # Landing tables whose fetches can be delivered more than once.  The others hold
