@@ -51,9 +51,24 @@ def price_buckets(spark: SparkSession, root: str) -> DataFrame:
     return r.select("fetch_id", "pos", "listing_id", "appraisal_price", "price_bucket")
 
 
-def court_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Court listings of each run, scored, bucketed and merged to one row per id."""
-    m = _b(spark, root).court_merged
+def _write_batch(spark: SparkSession, b: RunBatch, store: str | None, name: str, merged: DataFrame,
+                 landing: tuple[str, ...]) -> DataFrame:
+    """Write a source's per-run batch table and its landing tables' quarantine; read the batch back."""
+    out = SO.input_store(spark, b.root, store)
+    SO.write_table(b.quarantine_of(*landing), SO.table_path(out, "quarantine"), ("table_name", "run_id"))
+    path = SO.table_path(out, name)
+    SO.write_table(merged, path, ("run_id",))
+    runs = b.run_ids
+    return SO.read_back(spark, path).join(F.broadcast(runs), "run_id", "left_semi")
+
+
+def court_daily_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Court listings of each run, scored, bucketed and merged to one row per id.
+
+    Writes the court batch table by run and the court pages' quarantine.
+    """
+    b = _b(spark, root)
+    m = _write_batch(spark, b, store, "court_batch", b.court_merged, ("court_pages",))
     return m.select("run_id", "listing_id", "search_name", "title", "region", "property_type",
                     "appraisal_price", "min_bid_price", "discount_rate", "opportunity_score",
                     "price_bucket", "auction_date", "area_m2")
@@ -119,9 +134,16 @@ def normalize_notices(spark: SparkSession, root: str) -> DataFrame:
                     "title", "region", "property_type", "auction_date", "status", "source_url")
 
 
-def notice_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """One notice listing per id per run."""
-    m = _b(spark, root).notice_merged
+def notice_daily_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One notice listing per id per run.
+
+    Writes the notice batch table by run, the board and detail pages'
+    quarantine, and the detail URLs that have no landed detail page in their
+    run (the pages a fetcher should land next).
+    """
+    b = _b(spark, root)
+    SO.write_table(b.missing_details, SO.table_path(SO.input_store(spark, root, store), "missing_details"), ("run_id",))
+    m = _write_batch(spark, b, store, "notice_batch", b.notice_merged, ("board_pages", "detail_pages"))
     return m.select("run_id", "listing_id", "search_name", "title", "region", "property_type",
                     "auction_date", "source_url")
 
@@ -174,9 +196,13 @@ def normalize_movables(spark: SparkSession, root: str) -> DataFrame:
                     "min_bid_price", "price_bucket", "status")
 
 
-def movable_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Capped, filtered movable listings of each run, one row per id."""
-    m = _b(spark, root).movable_merged
+def movable_daily_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Capped, filtered movable listings of each run, one row per id (unknown presets skipped).
+
+    Writes the movable batch table by run and the movable pages' and cards' quarantine.
+    """
+    b = _b(spark, root)
+    m = _write_batch(spark, b, store, "movable_batch", b.movable_merged, ("movable_pages", "movable_cards"))
     return m.select("run_id", "listing_id", "title", "property_type", "min_bid_price", "status")
 
 
@@ -201,7 +227,7 @@ def new_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def listings_conform(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stored listings in the current 22-column layout, written as the conformed table."""
-    path = SO.table_path(SO.store_dir(spark, store), "listings_conformed")
+    path = SO.table_path(SO.input_store(spark, root, store), "listings_conformed")
     SO.write_table(_b(spark, root).stored, path)
     t = SO.read_back(spark, path)
     return t.select("listing_id", "source", "search_name", "price_bucket", "opportunity_score", "created_at", "updated_at")
@@ -215,7 +241,7 @@ def listings_upsert(spark: SparkSession, root: str, store: str | None = None) ->
     the last run (``listings``) and the inserted and updated counts per run.
     """
     b = _b(spark, root)
-    out = SO.store_dir(spark, store)
+    out = SO.input_store(spark, root, store)
     SO.write_table(ST.run_versions(b.stored, b.merged), SO.table_path(out, "listings_versions"), ("run_id",))
     SO.write_table(ST.upsert_counts(b.stored, b.merged), SO.table_path(out, "upsert_counts"))
     path = SO.table_path(out, "listings")
@@ -231,7 +257,7 @@ def retention_prune(spark: SparkSession, root: str, as_of: str = "2026-04-01", m
     Writes the pruned table and a one-row table with the number of deleted rows.
     """
     stored = _b(spark, root).stored
-    out = SO.store_dir(spark, store)
+    out = SO.input_store(spark, root, store)
     path = SO.table_path(out, "listings_pruned")
     SO.write_table(ST.retention_prune(stored, as_of, months), path)
     kept = SO.read_back(spark, path)
@@ -434,7 +460,7 @@ def enrichment_writeback(spark: SparkSession, root: str, store: str | None = Non
     the listings table after upserting every run's batch with them.
     """
     b = _b(spark, root)
-    out = SO.store_dir(spark, store)
+    out = SO.input_store(spark, root, store)
     path = SO.table_path(out, "notice_enrichment")
     SO.write_table(b.writeback, path, ("run_id",))
     SO.write_table(ST.upsert_all_runs(b.stored, b.merged_enriched), SO.table_path(out, "listings_enriched"))
@@ -483,7 +509,7 @@ def alert_outbox(spark: SparkSession, root: str, store: str | None = None) -> Da
     The outbox is partitioned by run and each write replaces the partitions of
     the runs it holds, so re-running a run never adds its rows twice.
     """
-    path = SO.table_path(SO.store_dir(spark, store), "outbox")
+    path = SO.table_path(SO.input_store(spark, root, store), "outbox")
     SO.write_table(_b(spark, root).outbox, path, ("run_id",))
     o = SO.read_back(spark, path)
     return o.select("run_id", "feed", "rule_id", "listing_id", "channel", "rank")
@@ -493,9 +519,13 @@ def alert_outbox(spark: SparkSession, root: str, store: str | None = None) -> Da
 
 
 def landing_quarantine(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Unusable landed payloads with the first reason that applies, written as the quarantine table."""
-    path = SO.table_path(SO.store_dir(spark, store), "quarantine")
-    SO.write_table(_b(spark, root).quarantine, path)
+    """Unusable landed payloads with the first reason that applies, written as the quarantine table.
+
+    The table is partitioned by landing table and run; valid payload rows are
+    left where they are, untouched.
+    """
+    path = SO.table_path(SO.input_store(spark, root, store), "quarantine")
+    SO.write_table(_b(spark, root).quarantine, path, ("table_name", "run_id"))
     return SO.read_back(spark, path).select("table_name", "fetch_id", "run_id", "reason", "dup_count")
 
 

@@ -32,7 +32,7 @@ def _reason(table: str, df: DataFrame) -> Column:
     return out
 
 
-def landing_quarantine(tables: dict[str, DataFrame], bad_workbooks: DataFrame) -> DataFrame:
+def landing_quarantine(tables: dict[str, DataFrame], bad_workbooks: DataFrame | None = None) -> DataFrame:
     """One row per unusable (table, fetch_id) with the first reason that applies.
 
     ``tables`` maps landing table names to their raw frames (copies included);

@@ -356,14 +356,25 @@ class RunBatch:
         return last.select("listing_id", "r.*")
 
     # ------------------------------------------------------------ landing checks
+    def quarantine_of(self, *names: str) -> DataFrame:
+        """Unusable payloads of the named landing tables, with their reasons."""
+        raw = {name: self.land.table(name) for name in names}
+        bad = None
+        if "workbooks" in names:
+            bad = self.workbook_rows.filter(F.col("error").isNotNull() & ~F.col("error").startswith("fetch error")
+                                            & (F.col("error") != "empty content")).select("fetch_id")
+        return QA.landing_quarantine(raw, bad)
+
     @cached_property
     def quarantine(self) -> DataFrame:
-        raw = {name: self.land.table(name) for name in
-               ("court_pages", "board_pages", "detail_pages", "workbooks", "market_pages", "movable_pages",
-                "movable_cards")}
-        bad = self.workbook_rows.filter(F.col("error").isNotNull() & ~F.col("error").startswith("fetch error")
-                                        & (F.col("error") != "empty content")).select("fetch_id")
-        return QA.landing_quarantine(raw, bad)
+        return self.quarantine_of("court_pages", "board_pages", "detail_pages", "workbooks", "market_pages",
+                                  "movable_pages", "movable_cards")
+
+    @cached_property
+    def missing_details(self) -> DataFrame:
+        """Notice detail URLs of each run with no usable detail page landed in that run."""
+        return (self.notice_detail.filter(F.col("detail_fetch_id").isNull() & (F.col("seq") != ""))
+                .select("run_id", "detail_url").distinct())
 
     @cached_property
     def profile_match(self) -> DataFrame:

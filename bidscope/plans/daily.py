@@ -52,7 +52,7 @@ def run_days(spark: SparkSession, root: str, out: str, *, runs: DataFrame | None
     """Process runs and write every output under ``out``; returns their run totals."""
     b = RunBatch(spark, root, alert_rule_id=alert_rule_id, movable_rule_id=movable_rule_id,
                  retain_months=retain_months, runs=runs, state=state, skip_failed_runs=True)
-    SO.write_table(b.quarantine, SO.table_path(out, "quarantine"), ("run_id",))
+    SO.write_table(b.quarantine, SO.table_path(out, "quarantine"), ("table_name", "run_id"))
     SO.write_table(ST.run_versions(b.stored, b.merged_enriched), SO.table_path(out, "listings_versions"), ("run_id",))
 
     totals_path = SO.table_path(out, "run_totals")
