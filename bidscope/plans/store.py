@@ -23,6 +23,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_NAME = "bidscope"
+# Version of the written tables' layout; a new layout gets a new folder instead
+# of meeting tables written by an older one.
+LAYOUT = "layout-2"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,7 +53,7 @@ def input_store(spark: SparkSession, root: str, store: str | None = None) -> str
     if store:
         return store
     tag = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
-    return os.path.join(store_dir(spark), "inputs", tag)
+    return os.path.join(store_dir(spark), LAYOUT, "inputs", tag)
 
 
 def table_path(store: str, name: str, *parts: str) -> str:
