@@ -617,3 +617,46 @@ def alert_stream_outbox(spark: SparkSession, root: str, store: str | None = None
     run(spark, root, out)
     o = SO.read_back(spark, SO.table_path(out, "outbox"))
     return o.select("run_id", "feed", "rule_id", "listing_id", "channel")
+
+PROFILE_MATCH_SQL = r"""
+WITH pages AS (
+  SELECT fetch_id, any_value(fetched_at) AS fetched_at, any_value(body) AS body FROM court_pages
+  WHERE error IS NULL AND body IS NOT NULL AND json_valid(body)
+  GROUP BY fetch_id
+), arr AS (
+  SELECT fetch_id, fetched_at, json_extract(body, '$.data.dlt_srchResult') AS a FROM pages
+  WHERE json_type(json_extract(body, '$.data.dlt_srchResult')) = 'ARRAY'
+), recs AS (
+  SELECT fetch_id, fetched_at, i AS pos, json_extract(a, '$[' || i || ']') AS r
+  FROM arr, range(CAST(json_array_length(a) AS BIGINT)) t(i)
+), typed AS (
+  SELECT json_extract_string(r, '$.docid') AS listing_id, fetched_at, fetch_id, pos,
+         coalesce(json_extract_string(r, '$.bid_type'), '') AS bid_type,
+         coalesce(json_extract_string(r, '$.usage_l'), '') AS usage_l,
+         coalesce(json_extract_string(r, '$.usage_m'), '') AS usage_m,
+         coalesce(json_extract_string(r, '$.sclsUtilCd'), '') AS usage_s,
+         coalesce(json_extract_string(r, '$.boCd'), '') AS court_code,
+         CASE WHEN regexp_full_match(json_extract_string(r, '$.maeGiil'), '[0-9]{8}')
+              THEN CAST(try_strptime(json_extract_string(r, '$.maeGiil'), '%Y%m%d') AS DATE) END AS auction_date,
+         CASE WHEN regexp_matches(replace(json_extract_string(r, '$.gamevalAmt'), ',', ''), '^\s*[+-]?[0-9]+\s*$')
+              THEN TRY_CAST(trim(replace(json_extract_string(r, '$.gamevalAmt'), ',', '')) AS BIGINT) END AS appraisal_price,
+         CASE WHEN regexp_matches(replace(json_extract_string(r, '$.minmaePrice'), ',', ''), '^\s*[+-]?[0-9]+\s*$')
+              THEN TRY_CAST(trim(replace(json_extract_string(r, '$.minmaePrice'), ',', '')) AS BIGINT) END AS min_bid_price
+  FROM recs
+), latest AS (
+  SELECT * FROM typed WHERE listing_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) = 1
+)
+SELECT p.profile_no, l.listing_id
+FROM latest l JOIN court_profiles p
+  ON (p.court_code = '' OR p.court_code = l.court_code)
+ AND (p.bid_type = '' OR p.bid_type = l.bid_type)
+ AND (p.usage_l = '' OR p.usage_l = l.usage_l)
+ AND (p.usage_m = '' OR p.usage_m = l.usage_m)
+ AND (p.usage_s = '' OR p.usage_s = l.usage_s)
+ AND coalesce(l.auction_date >= p.date_from AND l.auction_date <= p.date_to, false)
+ AND (p.appraisal_min IS NULL OR coalesce(l.appraisal_price >= p.appraisal_min, false))
+ AND (p.appraisal_max IS NULL OR coalesce(l.appraisal_price <= p.appraisal_max, false))
+ AND (p.min_bid_min IS NULL OR coalesce(l.min_bid_price >= p.min_bid_min, false))
+ AND (p.min_bid_max IS NULL OR coalesce(l.min_bid_price <= p.min_bid_max, false))
+"""

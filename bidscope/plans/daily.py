@@ -77,7 +77,7 @@ def run_days(spark: SparkSession, root: str, out: str, *, runs: DataFrame | None
     SO.write_table(lines, SO.table_path(out, "report"), ("run_id",))
     SO.write_table(b.outbox, SO.table_path(out, "outbox"), ("run_id",))
 
-    last = b.run_ids.agg(F.max("run_id").alias("m")).first()["m"]
+    last = (runs if runs is not None else b.run_ids).agg(F.max("run_id").alias("m")).first()["m"]
     if last is not None:
         SO.write_table(final_table(b), SO.table_path(out, "snapshots", f"run_id={last}"))
     return totals.select("run_id", "total", "pages", "merged", "new_rows", "alerts", "notices", "movables",

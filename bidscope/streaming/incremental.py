@@ -47,11 +47,17 @@ def publish_manifest(spark: SparkSession, root: str, out: str) -> None:
      .write.mode("append").partitionBy("run_day").parquet(path))
 
 
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame | None:
-    """The listings snapshot written by the last finished batch, if any."""
+def latest_snapshot(spark: SparkSession, out: str, before_batch: int | None = None) -> DataFrame | None:
+    """The listings snapshot of the last finished batch (before ``before_batch`` if given).
+
+    A batch replayed after a crash may already have indexed its own snapshot;
+    reading only earlier batches' snapshots gives it the state it started from.
+    """
     index = SO.try_read(spark, SO.table_path(out, "snapshot_index"), INDEX_SCHEMA)
     if index is None:
         return None
+    if before_batch is not None:
+        index = index.filter(F.col("batch_id") < before_batch)
     last = index.agg(F.max("run_id").alias("m")).first()["m"]
     if last is None:
         return None
@@ -72,7 +78,7 @@ def incremental_run(spark: SparkSession, root: str, out: str, *, runs_per_batch:
         runs = batch.select("run_id").distinct()
         if runs.isEmpty():
             return
-        state = latest_snapshot(spark, out)
+        state = latest_snapshot(spark, out, before_batch=batch_id)
         run_days(spark, root, out, runs=runs, state=state, alert_rule_id=alert_rule_id,
                  movable_rule_id=movable_rule_id, retain_months=retain_months)
         last = runs.agg(F.max("run_id").alias("run_id")).withColumn("batch_id", F.lit(batch_id).cast("long"))

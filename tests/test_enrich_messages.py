@@ -111,3 +111,25 @@ def test_needs_enrichment_and_targets(spark):
     new = spark.createDataFrame([("r1", "n0")], "run_id string, listing_id string")
     targets = sorted(r["listing_id"] for r in EN.enrichment_targets(needs, new).collect())
     assert targets == ["n0", "n2", "n3", "n4", "n5", "n6"]
+
+
+def test_notice_digest_cells_and_broken_records(spark):
+    from bidscope.operators import reports as R
+    import datetime as dt
+    raw = {"detail_summary": "요약|줄\n바꿈", "attachments": [{"name": "목록.xlsx", "url": "u"}, {"name": "", "url": "v"}],
+           "item_samples": [{"item_name": "cigar box"}, {"item_name": ""}, {"item_name": "lamp"}],
+           "market_status": {"source": "vivino_search", "note": None}}
+    rows = [("r1", "n1", "customs_notice", "공매공고", "제목", "본부", dt.date(2026, 1, 2), json.dumps(raw), (2, 1, 1, 0)),
+            ("r1", "n2", "customs_notice", "기타공고", "t|x", "", None, "[1, 2]", (2, 1, 1, 1)),
+            ("r1", "c1", "courtauction", "아파트", "x", "", None, "{}", (1, 1, 1, 0))]
+    df = spark.createDataFrame(rows, "run_id string, listing_id string, source string, property_type string, "
+                                     "title string, region string, auction_date date, raw_json string, "
+                                     "first_ord struct<source_no:int,profile_no:int,page_no:int,pos:int>")
+    got = {r["listing_id"]: r for r in R.notice_digest(df).collect()}
+    assert set(got) == {"n1", "n2"}
+    a = got["n1"]
+    assert (a["rank"], a["type"], a["date"], a["flags"], a["attachments"], a["items"], a["market"], a["summary"]) == (
+        1, "공매공고", "2026-01-02", "담배", "목록.xlsx", "cigar box", "시세 자동확인 미완료 (vivino_search)", "요약/줄 바꿈")
+    b = got["n2"]
+    assert (b["rank"], b["title"], b["flags"], b["attachments"], b["items"], b["market"], b["summary"]) == (
+        2, "t/x", "", "", "", "", "")

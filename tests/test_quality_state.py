@@ -99,3 +99,10 @@ def test_run_partitioned_write_replaces_a_run(spark):
     SO.write_table(a.filter(F.col("run_id") == "r1"), path, ("run_id",))
     got = sorted((r["run_id"], r["listing_id"]) for r in SO.read_back(spark, path).collect())
     assert got == [("r1", "x"), ("r1", "y"), ("r2", "z")]
+
+
+def test_profile_match_matches_sql(spark, sf001):
+    from bidscope import jobs
+    from tests.helpers import same_rows
+    mine, theirs = same_rows(jobs.profile_match(spark, sf001), sf001, jobs.PROFILE_MATCH_SQL)
+    assert mine == theirs and mine
