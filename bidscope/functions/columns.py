@@ -1,7 +1,7 @@
 """Column expressions shared by the listing jobs.
 
 Everything here builds a Spark ``Column``; nothing runs Python per row.  The
-rules mirror how the collector treats text and numbers: Unicode whitespace
+rules follow how listing payloads are read: Unicode whitespace
 collapsing, loose digit-only integer parsing, strict comma-tolerant parsing and
 Python's round-half-even on the exact binary value of a double.
 """

@@ -544,7 +544,7 @@ def notice_digest(spark: SparkSession, root: str) -> DataFrame:
     return _b(spark, root).digest
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements of results
 # DuckDB statements over the same tables (registered as views under their table
 # names) that state what some jobs return; the tests compare the jobs with them.
 

@@ -30,7 +30,7 @@ from bidscope.sources import workbook as WB
 from bidscope.sources.landing import Landing
 from bidscope.plans.store import shared_dir
 
-# The rule shipped with the collector: Seoul apartments or multi-family homes
+# The default alert rule: Seoul apartments or multi-family homes
 # appraised at most 500,000,000 won and discounted at least 30 percent.
 FLAGSHIP_RULE = {
     "rule_id": 0,
