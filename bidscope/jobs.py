@@ -660,3 +660,46 @@ FROM latest l JOIN court_profiles p
  AND (p.min_bid_min IS NULL OR coalesce(l.min_bid_price >= p.min_bid_min, false))
  AND (p.min_bid_max IS NULL OR coalesce(l.min_bid_price <= p.min_bid_max, false))
 """
+
+COURT_PAGE_SCAN_SQL = r"""
+WITH pages AS (
+  SELECT fetch_id, any_value(run_id) AS run_id, any_value(search_name) AS search_name,
+         any_value(profile_no) AS profile_no, any_value(page_no) AS page_no, any_value(body) AS body
+  FROM court_pages
+  WHERE error IS NULL AND body IS NOT NULL AND json_valid(body)
+  GROUP BY fetch_id
+), arr AS (
+  SELECT *, json_extract(body, '$.data.dlt_srchResult') AS a FROM pages
+  WHERE json_type(json_extract(body, '$.data.dlt_srchResult')) = 'ARRAY'
+), recs AS (
+  SELECT arr.*, i AS pos, json_extract(a, '$[' || i || ']') AS r
+  FROM arr, range(CAST(json_array_length(a) AS BIGINT)) t(i)
+)
+SELECT fetch_id, CAST(pos AS INTEGER) AS pos, run_id, search_name, profile_no, page_no,
+       json_extract_string(body, '$.data.dma_pageInfo.totalCnt') AS total_cnt,
+       json_extract_string(body, '$.data.dma_pageInfo.pageSize') AS page_size,
+       json_extract_string(r, '$.docid') AS docid,
+       json_extract_string(r, '$.boCd') AS boCd,
+       json_extract_string(r, '$.srnSaNo') AS srnSaNo,
+       json_extract_string(r, '$.maemulSer') AS maemulSer,
+       json_extract_string(r, '$.gamevalAmt') AS gamevalAmt,
+       json_extract_string(r, '$.minmaePrice') AS minmaePrice,
+       json_extract_string(r, '$.maeGiil') AS maeGiil,
+       json_extract_string(r, '$.maeGiilCnt') AS maeGiilCnt,
+       json_extract_string(r, '$.yuchalCnt') AS yuchalCnt,
+       json_extract_string(r, '$.hjguSido') AS hjguSido,
+       json_extract_string(r, '$.hjguSigu') AS hjguSigu,
+       json_extract_string(r, '$.hjguDong') AS hjguDong,
+       json_extract_string(r, '$.rdNm') AS rdNm,
+       json_extract_string(r, '$.buldNo') AS buldNo,
+       json_extract_string(r, '$.rdAddrSub') AS rdAddrSub,
+       json_extract_string(r, '$.buldNm') AS buldNm,
+       json_extract_string(r, '$.buldList') AS buldList,
+       json_extract_string(r, '$.dspslUsgNm') AS dspslUsgNm,
+       json_extract_string(r, '$.sclsUtilCd') AS sclsUtilCd,
+       json_extract_string(r, '$.mulStatcd') AS mulStatcd,
+       json_extract_string(r, '$.maxArea') AS maxArea,
+       json_extract_string(r, '$.minArea') AS minArea,
+       json_extract_string(r, '$.pjbBuldList') AS pjbBuldList
+FROM recs
+"""

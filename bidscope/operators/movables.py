@@ -127,10 +127,12 @@ def candidates(json_c: DataFrame, card_c: DataFrame) -> DataFrame:
 
 def movable_cap(cands: DataFrame, rules: DataFrame, rule_id: int = 1) -> DataFrame:
     """First ``max_items`` candidates per run and kind, before any filter."""
-    max_items = F.broadcast(rules.filter(F.col("rule_id") == rule_id).select("max_items"))
+    max_items = F.broadcast(rules.filter(F.col("rule_id") == rule_id)
+                            .select(F.col("rule_id").alias("_rule_id"), "max_items"))
     w = Window.partitionBy("run_id", "kind").orderBy("cap_key")
-    ranked = cands.withColumn("rank", F.row_number().over(w))
-    return ranked.join(max_items, F.col("rank") <= F.col("max_items")).drop("max_items")
+    ranked = cands.withColumn("rank", F.row_number().over(w)).withColumn("_rule_id", F.lit(rule_id))
+    return (ranked.join(max_items, "_rule_id").filter(F.col("rank") <= F.col("max_items"))
+            .drop("max_items", "_rule_id"))
 
 
 def _keyword_hit(text: Column, kw: Column) -> Column:
@@ -155,9 +157,14 @@ def category_pass(category: Column, include: Column, exclude: Column) -> Column:
 
 
 def with_rule(df: DataFrame, rules: DataFrame, rule_id: int) -> DataFrame:
+    """Attach the lists of rule ``rule_id`` to every candidate (a keyed join on the rule id).
+
+    The rule table is fixed configuration, so it is broadcast.
+    """
     r = F.broadcast(rules.filter(F.col("rule_id") == rule_id).select(
-        "keywords", "exclude_keywords", "include_categories", "exclude_categories"))
-    return df.join(r, how="inner")
+        F.col("rule_id").alias("_rule_id"), "keywords", "exclude_keywords", "include_categories",
+        "exclude_categories"))
+    return df.withColumn("_rule_id", F.lit(rule_id)).join(r, "_rule_id", "inner").drop("_rule_id")
 
 
 def haystack() -> Column:

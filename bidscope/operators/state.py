@@ -9,6 +9,10 @@ that brings it (its data columns) and, with retention, the runs between them.
 
 from __future__ import annotations
 
+import bisect
+import calendar
+import datetime
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,61 +150,106 @@ _HISTORY_OUT = T.StructType([
 ])
 
 
-def _cutoff_days(run_ids: list[str], months: int) -> dict:
-    out = {}
-    for r in run_ids:
-        ts = pd.Timestamp(r[:8])
-        out[r] = (ts - pd.DateOffset(months=months)).normalize()
-    return out
+def _run_start(run_id: str) -> datetime.datetime:
+    return datetime.datetime(int(run_id[:4]), int(run_id[4:6]), int(run_id[6:8]))
+
+
+def _cutoff(run_id: str, months: int) -> datetime.date:
+    """The run day minus ``months`` calendar months, the day clamped to the month's end."""
+    d = _run_start(run_id).date()
+    y, m = divmod(d.year * 12 + (d.month - 1) - months, 12)
+    last = calendar.monthrange(y, m + 1)[1]
+    return datetime.date(y, m + 1, min(d.day, last))
+
+
+def replay_id(lid, rows, run_ids, cutoffs, index):
+    """Events of one id: ``rows`` are ``(run_id, auction_date, created_at)``, the
+    stored row first (``run_id`` None), then its appearances in run order.
+
+    After each appearance (or from the start for a stored row) the id lives
+    until the first run whose cutoff passes its date; cutoffs only grow, so that
+    run is found by bisection over the runs up to the next appearance.
+    """
+    events = []
+    alive, created, adate, data_run = False, None, None, None
+    k0 = 0
+    if rows and rows[0][0] is None:
+        _, adate, created = rows[0]
+        alive = True
+        rows = rows[1:]
+    segments = [(index[r], r, d) for r, d, _ in rows]
+    for n in range(len(segments) + 1):
+        stop = segments[n][0] if n < len(segments) else len(run_ids)
+        if alive:
+            eff = adate if adate is not None else (created.date() if created is not None else None)
+            if eff is not None:
+                k = bisect.bisect_right(cutoffs, eff, lo=k0)
+                if k < stop:
+                    events.append((lid, run_ids[k], "prune", created))
+                    alive = False
+        if n == len(segments):
+            break
+        k0, run, adate = segments[n]
+        if alive:
+            events.append((lid, run, "update", created))
+        else:
+            created = _run_start(run)
+            alive = True
+            events.append((lid, run, "insert", created))
+        data_run = run
+    if alive:
+        events.append((lid, data_run, "final", created))
+    return events
 
 
 def listing_history(stored: DataFrame, merged: DataFrame, runs: DataFrame, months: int = 3) -> DataFrame:
     """Events of every id over runs applied in order, each run upserting then pruning.
 
     Output rows ``(listing_id, run_id, event, created_at)`` with events ``insert``
-    (the id was not in the state: a new listing), ``update``, ``prune`` (retention
+    (the id was not in the table: a new listing), ``update``, ``prune`` (retention
     removed it after that run's upsert) and ``final`` (the id is in the table after
     the last run; ``run_id`` is the run whose data it holds, NULL for untouched
-    stored rows).  Each group is one id's history, so its size is bounded by the
-    number of runs, not by the data; ``runs`` (one row per run) is broadcast to
-    every group as a Python list because it is one row per day.
+    stored rows).
+
+    The rows are shuffled by id and sorted within partitions, and one pass over
+    each partition replays every id in turn; an id's rows are at most one per
+    run plus its stored row.  The run list (one value per run day) is sent to
+    the tasks with the function.
     """
     run_ids = sorted(r[0] for r in runs.select("run_id").distinct().collect())
-    cut = _cutoff_days(run_ids, months)
-
-    def per_id(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("run_id", na_position="first", kind="stable")
-        lid = pdf["listing_id"].iloc[0]
-        st = pdf[pdf["run_id"].isna()]
-        appear = {r: d for r, d in zip(pdf["run_id"], pdf["auction_date"]) if isinstance(r, str)}
-        alive = not st.empty
-        created = st["created_at"].iloc[0] if alive else None
-        adate = st["auction_date"].iloc[0] if alive else None
-        data_run = None
-        events = []
-        for r in run_ids:
-            if r in appear:
-                t = pd.Timestamp(r[:8])
-                if alive:
-                    events.append((lid, r, "update", created))
-                else:
-                    created = t
-                    alive = True
-                    events.append((lid, r, "insert", created))
-                adate = appear[r]
-                data_run = r
-            if alive:
-                d = adate if adate is not None and not pd.isna(adate) else (
-                    None if created is None or pd.isna(created) else pd.Timestamp(created).normalize())
-                if d is not None and pd.Timestamp(d) < cut[r]:
-                    alive = False
-                    events.append((lid, r, "prune", created))
-        if alive:
-            events.append((lid, data_run, "final", created))
-        return pd.DataFrame(events, columns=["listing_id", "run_id", "event", "created_at"])
+    cutoffs = [_cutoff(r, months) for r in run_ids]
+    index = {r: k for k, r in enumerate(run_ids)}
+
+    def to_py(v):
+        if v is None or (isinstance(v, float) and v != v) or v is pd.NaT:
+            return None
+        return v.to_pydatetime() if isinstance(v, pd.Timestamp) else v
+
+    def replay(batches):
+        carry_id, carry = None, []
+        for pdf in batches:
+            out = []
+            ids = pdf["listing_id"].tolist()
+            rr = pdf["run_id"].tolist()
+            dd = [to_py(v) for v in pdf["auction_date"].tolist()]
+            cc = [to_py(v) for v in pdf["created_at"].astype(object).tolist()]
+            for lid, r, d, c in zip(ids, rr, dd, cc):
+                if lid != carry_id:
+                    if carry:
+                        out.extend(replay_id(carry_id, carry, run_ids, cutoffs, index))
+                    carry_id, carry = lid, []
+                carry.append((r if isinstance(r, str) else None, d, c))
+            if out:
+                yield pd.DataFrame(out, columns=["listing_id", "run_id", "event", "created_at"])
+        if carry:
+            yield pd.DataFrame(replay_id(carry_id, carry, run_ids, cutoffs, index),
+                               columns=["listing_id", "run_id", "event", "created_at"])
 
     hist_in = (stored.select("listing_id", F.lit(None).cast("string").alias("run_id"),
                              "auction_date", "created_at")
                .unionByName(merged.select("listing_id", "run_id", "auction_date",
                                           F.lit(None).cast("timestamp").alias("created_at"))))
-    return hist_in.groupBy("listing_id").applyInPandas(per_id, _HISTORY_OUT)
+    ordered = (hist_in.filter(F.col("listing_id").isNotNull())
+               .repartition("listing_id")
+               .sortWithinPartitions("listing_id", F.col("run_id").asc_nulls_first()))
+    return ordered.mapInPandas(replay, _HISTORY_OUT)

@@ -10,7 +10,7 @@ per micro-batch of newly landed runs with the previous snapshot as state.
 
 Outputs under the store folder:
 
-- ``quarantine``: unusable payloads with a reason;
+- ``quarantine/table_name=T/run_id=R``: unusable payloads with a reason;
 - ``listings_versions/run_id=R``: the rows run R inserted or overwrote;
 - ``snapshots/run_id=R``: the listings table after the last run R of a call;
 - ``outbox/run_id=R``: messages routed to channels;

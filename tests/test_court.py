@@ -100,3 +100,8 @@ def test_flagship_rows(spark, sf001):
     for r in rows:
         assert "서울" in r.region and r.property_type in ("아파트", "다세대") or "아파트" in r.property_type or "다세대" in r.property_type
         assert r.appraisal_price <= 500000000 and r.discount_rate >= 30
+
+
+def test_court_page_scan_matches_sql(spark, sf001):
+    mine, theirs = same_rows(jobs.court_page_scan(spark, sf001), sf001, jobs.COURT_PAGE_SCAN_SQL)
+    assert mine == theirs and mine
