@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions import columns as C
 from bidscope.operators.normalize import SOURCE_MOVABLE, SOURCE_NOTICE
+from bidscope.operators.ranking import rank_within
 
 
 def threshold_percent(t: Column) -> Column:
@@ -63,32 +64,35 @@ def best_first_keys() -> list[Column]:
 
 
 def ranked_alerts(matches: DataFrame) -> DataFrame:
-    """Alert matches of each (run, rule) numbered best first from 1; no cap."""
-    w = Window.partitionBy("run_id", "rule_id").orderBy(*best_first_keys())
-    return matches.withColumn("rank", F.row_number().over(w))
+    """Alert matches of each (run, rule) numbered best first from 1; no cap.
+
+    The full ranking is numbered with a global sort, so one run's matches are
+    not sorted in a single task; listing id breaks any remaining tie.
+    """
+    return rank_within(matches, ["run_id", "rule_id"], [*best_first_keys(), F.col("listing_id").asc()])
 
 
 def new_notice_feed(merged: DataFrame, new: DataFrame) -> DataFrame:
     """New notices of each run: date, region, title each descending (NULL as '')."""
     rows = merged.filter(F.col("source") == SOURCE_NOTICE).join(
         new.select("run_id", "listing_id"), ["run_id", "listing_id"], "left_semi")
-    w = Window.partitionBy("run_id").orderBy(
+    return rank_within(rows, ["run_id"], [
         F.coalesce(F.col("auction_date").cast("string"), F.lit("")).desc(),
         F.coalesce(F.col("region"), F.lit("")).desc(),
         F.coalesce(F.col("title"), F.lit("")).desc(),
         F.col("first_ord").asc(),
-    )
-    return rows.withColumn("rank", F.row_number().over(w))
+        F.col("listing_id").asc(),
+    ])
 
 
 def new_movable_feed(merged: DataFrame, new: DataFrame) -> DataFrame:
     """New movables of each run: category asc, price desc (NULL as 0), title asc."""
     rows = merged.filter(F.col("source") == SOURCE_MOVABLE).join(
         new.select("run_id", "listing_id"), ["run_id", "listing_id"], "left_semi")
-    w = Window.partitionBy("run_id").orderBy(
+    return rank_within(rows, ["run_id"], [
         F.coalesce(F.col("property_type"), F.lit("")).asc(),
         F.coalesce(F.col("min_bid_price"), F.lit(0)).desc(),
         F.coalesce(F.col("title"), F.lit("")).asc(),
         F.col("first_ord").asc(),
-    )
-    return rows.withColumn("rank", F.row_number().over(w))
+        F.col("listing_id").asc(),
+    ])

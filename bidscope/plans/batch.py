@@ -200,13 +200,18 @@ class RunBatch:
 
     @cached_property
     def run_ids(self) -> DataFrame:
-        """Every run that landed anything, one row per run."""
-        cols = [self.land.court_pages, self.land.board_pages, self.land.movable_pages, self.land.movable_cards]
+        """Every run that landed anything, one row per run.
+
+        Repeated deliveries do not change the set of runs, so the raw tables are
+        read without de-duplication.  The result (one row per run day) is
+        materialized once because most outputs join or group by it.
+        """
+        names = ["court_pages", "board_pages", "movable_pages", "movable_cards"]
         out = None
-        for df in cols:
-            r = df.select("run_id")
+        for name in names:
+            r = self.land.table(name).select("run_id")
             out = r if out is None else out.unionByName(r)
-        return out.distinct()
+        return self.keep(out.distinct())
 
     @cached_property
     def search_summaries(self) -> DataFrame:
