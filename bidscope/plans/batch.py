@@ -215,10 +215,12 @@ class RunBatch:
 
     @cached_property
     def search_summaries(self) -> DataFrame:
+        """One row per run and search; kept because run totals and the report both read it,
+        and computing it parses every court page."""
         L = self.land
-        return R.search_summaries(L.court_pages, self.court_scan, L.court_profiles, L.board_pages,
-                                  self.board, L.board_profiles, L.movable_pages, L.movable_cards,
-                                  self.movable_rows)
+        return self.keep(R.search_summaries(L.court_pages, self.court_scan, L.court_profiles, L.board_pages,
+                                            self.board, L.board_profiles, L.movable_pages, L.movable_cards,
+                                            self.movable_rows))
 
     # ------------------------------------------------------------ lots and market
     @cached_property
