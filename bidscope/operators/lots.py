@@ -133,11 +133,14 @@ def market_queries(top: DataFrame, k: int = 3) -> DataFrame:
     """Query and lookup key of each of a workbook's top ``k`` items, by route."""
     cat = item_categories(top.filter(F.col("rank") <= k))
     app_q = F.trim(F.col("item_name"))
+    # Each query text is built once; the lookup key reads the finished column.
+    with_general = cat.withColumn("general_query", general_query())
     query = (F.when(F.col("route") == "apparel", app_q)
               .when(F.col("route") == "liquor", liquor_query())
-              .otherwise(general_query()))
-    key = F.when(F.col("route") == "apparel", apparel_lookup_key(app_q)).otherwise(query)
-    return cat.withColumn("query", query).withColumn("lookup_key", key).withColumn("general_query", general_query())
+              .otherwise(F.col("general_query")))
+    key = F.when(F.col("route") == "apparel", apparel_lookup_key(app_q)).otherwise(F.col("query"))
+    out = with_general.withColumn("query", query).withColumn("lookup_key", key)
+    return out.select(*cat.columns, "query", "lookup_key", "general_query")
 
 
 def first_workbook(details: DataFrame) -> DataFrame:
