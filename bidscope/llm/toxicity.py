@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from bidscope.llm.words import slices
 
 # Documents of each class to learn from; more labels than that are sampled by a hash of doc_id.
-SAMPLE = {1: 1500, 0: 3000}
+SAMPLE = {1: 1000, 0: 2000}
 LANDMARKS = 160
 # Offsets of the second and third letter of a subsequence, and the discount for each letter skipped.
 SHAPES = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
@@ -99,13 +99,11 @@ class Spelling:
 
     def best(self, values: np.ndarray) -> np.ndarray:
         """The largest value among the words of each text; -1 without words."""
-        out = np.full(self.rows, -np.inf)
-        np.maximum.at(out, self.text, values) if len(values) < 1000 else self._best(values, out)
-        return np.where(np.isfinite(out), out, -1.0)
-
-    def _best(self, values: np.ndarray, out: np.ndarray) -> None:
-        first = np.flatnonzero(np.diff(self.text, prepend=-1))
-        out[self.text[first]] = np.maximum.reduceat(values, first)
+        out = np.full(self.rows, -1.0)
+        if len(values):
+            first = np.flatnonzero(np.diff(self.text, prepend=-1))
+            out[self.text[first]] = np.maximum.reduceat(values, first)
+        return out
 
 
 @dataclass
@@ -117,10 +115,13 @@ class Machine:
     slope: float
     shift: float
 
-    def score(self, texts: pa.Array) -> np.ndarray:
+    def margins(self, texts: pa.Array) -> np.ndarray:
+        """The margin of the most telling word of each text."""
         spelled = Spelling(texts)
-        margin = spelled.best(spelled.sums(self.table) + self.offset)
-        return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30)))
+        return spelled.best(spelled.sums(self.table) + self.offset)
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.shift, -30, 30)))
 
 
 def _separate(features: np.ndarray, wanted: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -152,77 +153,96 @@ def _logistic(margin: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(max(w[0], 0)), float(w[1])
 
 
+def _strings(words: list[bytes]) -> pa.Array:
+    return pa.array([w.decode("utf-8", "replace") for w in words], pa.large_string())
+
+
+def _in_parts(items: list, size: int) -> Iterator[list]:
+    return (items[at:at + size] for at in range(0, len(items), size))
+
+
+def _by_word(words: list[bytes], table: np.ndarray) -> np.ndarray:
+    """The sum of each word's subsequence weights, in parts that bound the memory."""
+    parts = []
+    for part in _in_parts(words, 50_000):
+        spelled = Spelling(_strings(part))
+        parts.append(spelled.best(spelled.sums(table)))
+    return np.concatenate(parts)
+
+
+def _distinct_words(texts: list[str]) -> tuple[list[bytes], np.ndarray]:
+    """All distinct words of ``texts``, and the pairs of text and word number."""
+    number: dict[bytes, int] = {}
+    pairs = []
+    for at in range(0, len(texts), 100):
+        part = Spelling(pa.array(texts[at:at + 100], pa.large_string()))
+        found = [number.setdefault(part.raw[a + 1:b].lower(), len(number)) for a, b in zip(part.start.tolist(), part.end.tolist())]
+        pairs.append(np.unique(np.stack([part.text + at, np.array(found, np.int64)]), axis=1))
+    return list(number), np.concatenate(pairs, axis=1)
+
+
+def _first_guess(clean: list[bytes], suspects: list[bytes], pairs: np.ndarray) -> np.ndarray:
+    """Subsequence weights by how much more usual they are in suspects than in clean words."""
+    common = sum(np.bincount(Spelling(_strings(part)).codes()[1], minlength=1 << 18) for part in _in_parts(clean, 50_000))
+    spelled = Spelling(_strings(suspects))
+    word, code, _ = spelled.codes()
+    own = np.unique(np.stack([spelled.text[word], code]), axis=1)
+    first, last = np.searchsorted(own[0], pairs[1]), np.searchsorted(own[0], pairs[1], side="right")
+    seen = np.unique(np.concatenate([(text << 18) | own[1, a:z] for text, a, z in zip(pairs[0], first, last)]))
+    typical = np.bincount(seen & ((1 << 18) - 1), minlength=1 << 18)
+    odds = np.log((typical + 0.5) / pairs.shape[1]) - np.log((common + 0.5) / len(clean))
+    return np.maximum(odds, 0) * (typical > 1)
+
+
+def _fit_words(positive: list[bytes], times: np.ndarray, negative: list[bytes]) -> tuple[np.ndarray, float]:
+    """Part the telling words from clean ones; the subsequence weights and the offset."""
+    usual = np.argsort(-times, kind="stable")[:LANDMARKS // 2]
+    landmarks = Spelling(_strings([positive[i] for i in usual] + negative[:LANDMARKS // 2]))
+    word, code, weight = landmarks.codes()
+    used, column = np.unique(code, return_inverse=True)
+    spread = np.zeros((len(landmarks.start), len(used)))
+    np.add.at(spread, (word, column), weight / landmarks.norm[word])
+    values, vectors = np.linalg.eigh(spread @ spread.T)
+    root = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
+    chosen, table, kernel = positive + negative, np.zeros(1 << 18), []
+    for row in spread:
+        table[used] = row
+        kernel.append(_by_word(chosen, table))
+    wanted = np.where(np.arange(len(chosen)) < len(positive), 1.0, -1.0)
+    cost = np.concatenate([times / times.sum(), np.full(len(negative), CLEAN_COST / len(negative))])
+    weights = _separate(np.column_stack(kernel) @ root, wanted, cost)
+    table[used] = (root @ weights[:-1]) @ spread
+    return table, float(weights[-1])
+
+
 def train(texts: list[str], label: np.ndarray) -> Machine:
     """Fit on documents with labels 0 and 1, both present."""
-    docs = Spelling(pa.array(texts, pa.large_string()))
-    toxic = label[docs.text] == 1
-    # Distinct words; one that stands in a clean document is clean.
-    spelled = np.array([docs.raw[a + 1:b].lower() for a, b in zip(docs.start.tolist(), docs.end.tolist())], object)
-    clean = set(spelled[~toxic])
-    suspects = sorted(set(spelled[toxic]) - clean)
-    clean = sorted(clean)
-    vocabulary = clean + suspects
-    number = {w: i for i, w in enumerate(vocabulary)}
-    words = Spelling(pa.array([w.decode("utf-8", "replace") for w in vocabulary], pa.large_string()))
-    word, code, weight = words.codes()
-
-    # The suspects of each toxic document.
-    pairs = np.unique([(d, number[w]) for d, w, t in zip(docs.text.tolist(), spelled, toxic) if t and number[w] >= len(clean)], axis=0)
-    if not len(pairs):
+    words, pairs = _distinct_words(texts)
+    # A word that stands in a clean document is clean; the others are suspects of their toxic documents.
+    cleared = np.zeros(len(words), bool)
+    cleared[pairs[1, label[pairs[0]] == 0]] = True
+    clean, suspects = [w for w, c in zip(words, cleared) if c], [w for w, c in zip(words, cleared) if not c]
+    if not clean or not suspects:
         return Machine(np.zeros(1 << 18), -1.0, 0.0, float(np.log(label.mean() / (1 - label.mean()))))
-    # At first, the telling word is the one whose subsequences are most typical of toxic documents.
-    owner = words.text
-    typical = np.zeros(1 << 18)
-    pair, entry = _expand(pairs[:, 1], owner[word])
-    np.add.at(typical, np.unique(np.stack([pairs[pair, 0], code[entry]]), axis=1)[1], 1)
-    common = np.bincount(code[owner[word] < len(clean)], minlength=1 << 18)
-    odds = np.log((typical + 0.5) / len(pairs)) - np.log((common + 0.5) / len(clean))
-    value = _by_word(words, np.maximum(odds, 0) * (typical > 1), len(vocabulary))
+    pairs = pairs[:, ~cleared[pairs[1]]]
+    pairs[1] = (np.cumsum(~cleared) - 1)[pairs[1]]
+
     random = np.random.default_rng(0)
-    hard = random.permutation(len(clean))[:NEGATIVES]
-    seen = hard[:0]
+    value = _by_word(suspects, _first_guess(clean, suspects, pairs))
+    seen = np.zeros(0, np.int64)
     for _ in range(ROUNDS):
-        order = np.lexsort((-value[pairs[:, 1]], pairs[:, 0]))
-        telling = pairs[order][np.diff(pairs[order][:, 0], prepend=-1) > 0][:, 1]
+        ranked = pairs[:, np.lexsort((-value[pairs[1]], pairs[0]))]
+        telling = ranked[1, np.diff(ranked[0], prepend=-1) > 0]
         positive, times = np.unique(telling, return_counts=True)
-        marks = np.concatenate([positive[np.argsort(-times, kind="stable")][:LANDMARKS // 2], hard[:LANDMARKS // 2]])
-        chosen = np.concatenate([positive, hard])
-        tables = np.zeros((len(marks), 1 << 18), np.float32)
-        place = {int(m): i for i, m in enumerate(marks)}
-        for i in np.flatnonzero(np.isin(owner[word], marks)):
-            tables[place[int(owner[word[i]])], code[i]] += weight[i] / words.norm[word[i]]
-        pick = Spelling(pa.array([vocabulary[i].decode("utf-8", "replace") for i in chosen], pa.large_string()))
-        kernel = np.column_stack([_by_word(pick, t, len(chosen)) for t in tables])
-        among = (tables @ tables.T).astype(float)
-        values, vectors = np.linalg.eigh(among)
-        root = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-        wanted = np.where(np.arange(len(chosen)) < len(positive), 1.0, -1.0)
-        cost = np.concatenate([times / times.sum(), np.full(len(hard), CLEAN_COST / len(hard))])
-        weights = _separate(kernel @ root, wanted, cost)
-        table = (root @ weights[:-1]) @ tables
-        value = _by_word(words, table, len(vocabulary)) + weights[-1]
-        # Clean words that look worst stay in view from now on.
-        worst = np.argsort(-value[:len(clean)], kind="stable")[:NEGATIVES // 4]
-        seen = np.union1d(seen, worst)
         hard = np.concatenate([random.permutation(seen), random.permutation(len(clean))[:NEGATIVES]])
-    slope, shift = _logistic(docs.best(docs.sums(table) + weights[-1]), label)
-    return Machine(table.astype(np.float32), float(weights[-1]), slope, shift)
-
-
-def _by_word(words: Spelling, table: np.ndarray, rows: int) -> np.ndarray:
-    """The largest sum among the parts of each spelled word."""
-    out = np.zeros(rows)
-    np.maximum.at(out, words.text, words.sums(table)) if len(words.text) else None
-    return out
-
-
-def _expand(wanted: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each wanted word, all its entries in ``owner``: the position in ``wanted`` and in ``owner``."""
-    order = np.argsort(owner, kind="stable")
-    a, z = np.searchsorted(owner[order], wanted), np.searchsorted(owner[order], wanted, side="right")
-    row = np.repeat(np.arange(len(wanted)), z - a)
-    at = np.arange(len(row)) - np.repeat(np.cumsum(z - a) - (z - a), z - a) + np.repeat(a, z - a)
-    return row, order[at]
+        table, offset = _fit_words([suspects[i] for i in positive], times, [clean[i] for i in hard])
+        value = _by_word(suspects, table)
+        # Clean words that look worst stay in view from now on.
+        seen = np.union1d(seen, np.argsort(-_by_word(clean, table), kind="stable")[:NEGATIVES // 4])
+    machine = Machine(table, offset, 1.0, 0.0)
+    margin = np.concatenate([machine.margins(pa.array(part, pa.large_string())) for part in _in_parts(texts, 100)])
+    machine.slope, machine.shift = _logistic(margin, label)
+    return machine
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Machine | None:
