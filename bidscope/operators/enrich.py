@@ -18,7 +18,7 @@ from bidscope.operators.normalize import SOURCE_NOTICE
 ENRICH_LATEST = 5
 
 # The parts of a notice's raw record that enrichment reads.  Samples stay raw
-# JSON text so that either spelling of a sample's quote key can be tested.
+# JSON text, of which only the quote is tested.
 RAW_NOTICE = ("struct<detail_url:string, attachments:array<struct<name:string,url:string>>, "
               "item_samples:array<string>, market_compare:string>")
 
@@ -30,8 +30,8 @@ def parsed_raw(raw: Column) -> Column:
 
 
 def _sample_has_quote(s: Column) -> Column:
-    return (F.get_json_object(s, "$.market_price").isNotNull()
-            | F.get_json_object(s, "$.market_quote").isNotNull())
+    quote = F.get_json_object(s, "$.market_price")
+    return quote.isNotNull() & ~quote.isin("", "{}", "[]")
 
 
 def needs_enrichment(merged: DataFrame, stored: DataFrame) -> DataFrame:

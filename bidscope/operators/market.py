@@ -204,7 +204,7 @@ def quote_tables(pages: DataFrame, quotes: DataFrame, fallbacks: DataFrame, band
                      ("liquor", quotes.filter(F.col("provider") == "liquor")),
                      ("general", quotes.filter(F.col("provider") == "general")),
                      ("apparel_fallback", fallbacks), ("liquor_band", bands)):
-        out[name] = latest_per_lookup(_quote_struct(df.join(fetched, "fetch_id")))
+        out[name] = latest_per_lookup(_quote_struct(df.withColumnRenamed("best_score", "match_score").join(fetched, "fetch_id")))
     return out
 
 

@@ -176,7 +176,8 @@ def normalize_notices(nwd: DataFrame) -> DataFrame:
     two boards gets one id.  ``nwd`` is the notice-with-detail frame joined to
     board profiles (``office_name``, ``board_search_name``).
     """
-    dept = F.coalesce(C.nonblank("write_text"), C.nonblank("office_name"), F.lit(""))
+    dept = F.coalesce(F.col("write_text"), F.lit(""))
+    region = F.coalesce(C.nonblank("write_text"), C.nonblank("office_name"), F.lit(""))
     iso = F.when(F.col("date_text").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(F.col("date_text"), "yyyy-MM-dd"))
     raw = F.to_json(F.struct(
         F.col("number"), F.col("title"), dept.alias("department"),
@@ -192,7 +193,7 @@ def normalize_notices(nwd: DataFrame) -> DataFrame:
         F.col("board_search_name").alias("search_name"),
         F.col("title"),
         F.lit("").alias("address"),
-        dept.alias("region"),
+        region.alias("region"),
         F.col("notice_type").alias("property_type"),
         F.lit(None).cast("bigint").alias("appraisal_price"),
         F.lit(None).cast("bigint").alias("min_bid_price"),

@@ -21,12 +21,17 @@ import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 STORE_NAME = "bidscope"
 # Version of the written tables' layout; a new layout gets a new folder instead
 # of meeting tables written by an older one.
 LAYOUT = "layout-2"
 
+# Schemas of the tables this process has written: a partitioned table without
+# rows has no file from which a reader could infer one.
+_written: dict[str, StructType] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder of this session (its checkpoint folder)."""
@@ -70,9 +75,11 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.parquet(path)
+    _written[path] = df.schema
 
 
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    schema = schema or _written.get(path)
     r = spark.read if schema is None else spark.read.schema(schema)
     return r.parquet(path)
 

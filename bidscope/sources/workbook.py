@@ -1,9 +1,9 @@
 """Rows of the first worksheet of landed xlsx attachments, read on executors.
 
 An xlsx file is a zip archive of XML parts.  Each task opens the archives of its
-rows with the standard library, resolves shared and inline strings and streams
-the first worksheet with ``iterparse``, stopping after ``limit`` row elements,
-so memory per file is bounded by the shared-string table and the rows read.
+rows with the standard library and streams the first worksheet, stopping after
+``limit`` row elements, and then the shared strings that those rows refer to, so
+memory per file is bounded by the rows read.
 A file that is not a readable archive with a worksheet yields one row with an
 ``error`` instead of failing the job.
 """
@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import io
 import re
-import zipfile
 import xml.etree.ElementTree as ET
-from typing import Iterator
+import zipfile
+from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,77 +26,68 @@ WORKBOOK_ROWS_SCHEMA = (
     "fetch_id long, attachment_url string, row_idx int, cells map<string,string>, error string"
 )
 _WS = re.compile(r"[\s\x1c-\x1f]+")
-# Largest shared-string part read, in bytes; larger parts mark the file as unreadable.
-MAX_SHARED_STRINGS_BYTES = 256 * 1024 * 1024
+_SHEET = re.compile(r"xl/worksheets/[^/]+\.xml")
+_COLUMN = re.compile(r"[A-Za-z]*")
 
 
 def _clean(text: str) -> str:
-    return _WS.sub(" ", text or "").strip()
+    return _WS.sub(" ", text).strip()
+
+
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ET.Element]:
+    """Each finished ``tag`` element of an archive part; emptied once the caller has moved on."""
+    with archive.open(part) as stream:
+        for _, element in ET.iterparse(stream):
+            if element.tag == NS + tag:
+                yield element
+                element.clear()
 
 
-def _col_letters(ref: str) -> str:
-    out = []
-    for ch in ref:
-        if ch.isalpha():
-            out.append(ch)
-        else:
-            break
-    return "".join(out)
+def _joined_text(element: ET.Element) -> str:
+    return "".join(t.text or "" for t in element.iter(NS + "t"))
 
 
-def _worksheet_name(names: list[str]) -> str | None:
-    for n in names:
-        if n.startswith("xl/worksheets/") and "/" not in n[len("xl/worksheets/"):] and n.endswith(".xml"):
-            return n
-    return None
+def _shared_texts(archive: zipfile.ZipFile, wanted: set[int]) -> dict[int, str]:
+    """The wanted entries of the shared-string table, streamed up to the last of them."""
+    found: dict[int, str] = {}
+    if wanted and "xl/sharedStrings.xml" in archive.namelist():
+        for number, entry in enumerate(_elements(archive, "xl/sharedStrings.xml", "si")):
+            if number in wanted:
+                found[number] = _joined_text(entry)
+                if len(found) == len(wanted):
+                    break
+    return found
+
 
+def read_sheet_rows(content: bytes | None, limit: int = 300) -> tuple[list[dict[str, str]] | None, str | None]:
+    """``(rows, error)``: up to ``limit`` rows as column-letter → cleaned text maps.
 
-def read_sheet_rows(content: bytes, limit: int = 300):
-    """``(rows, error)``: up to ``limit`` rows as column-letter → cleaned text maps."""
+    The sheet is read first, keeping references to shared strings as numbers;
+    then only those strings are picked from the table.
+    """
     if content is None:
         return None, "empty content"
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        names = zf.namelist()
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            info = zf.getinfo("xl/sharedStrings.xml")
-            if info.file_size > MAX_SHARED_STRINGS_BYTES:
-                return None, "shared strings too large"
-            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            for si in root.findall(f"{NS}si"):
-                shared.append("".join(t.text or "" for t in si.iter(f"{NS}t")))
-        sheet = _worksheet_name(names)
-        if sheet is None:
-            return None, "no worksheet"
-        rows = []
-        with zf.open(sheet) as fh:
-            for _, el in ET.iterparse(fh, events=("end",)):
-                if el.tag != f"{NS}row":
-                    continue
-                cells = {}
-                for c in el.findall(f"{NS}c"):
-                    value = ""
-                    v = c.find(f"{NS}v")
-                    if v is not None and v.text is not None:
-                        value = v.text
-                        if c.get("t") == "s" and value.isdigit():
-                            idx = int(value)
-                            if idx < len(shared):
-                                value = shared[idx]
-                    inline = c.find(f"{NS}is")
-                    if inline is not None:
-                        value = "".join(t.text or "" for t in inline.iter(f"{NS}t"))
-                    text = _clean(value)
-                    if text:
-                        cells[_col_letters(c.get("r", ""))] = text
-                rows.append(cells)
-                el.clear()
-                if len(rows) >= limit:
-                    break
-        return rows, None
-    except Exception as exc:
-        return None, f"{type(exc).__name__}: {exc}"[:200]
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            sheet = next(filter(_SHEET.fullmatch, archive.namelist()), None)
+            if sheet is None:
+                return None, "no worksheet"
+            grid: list[list[tuple[str, str | int]]] = []
+            for row in islice(_elements(archive, sheet, "row"), limit):
+                grid.append([(_COLUMN.match(cell.get("r", ""))[0], _cell_value(cell)) for cell in row.iter(NS + "c")])
+            texts = _shared_texts(archive, {v for row in grid for _, v in row if isinstance(v, int)})
+        resolved = ([(column, _clean(texts.get(v, str(v)) if isinstance(v, int) else v)) for column, v in row] for row in grid)
+        return [{column: text for column, text in row if text} for row in resolved], None
+    except Exception as problem:
+        return None, f"{type(problem).__name__}: {problem}"
+
+
+def _cell_value(cell: ET.Element) -> str | int:
+    """Inline text, the number of a shared string, or the value as written."""
+    if (inline := cell.find(NS + "is")) is not None:
+        return _joined_text(inline)
+    written = cell.findtext(NS + "v") or ""
+    return int(written) if cell.get("t") == "s" and written.isdigit() else written
 
 
 def workbook_rows(workbooks: DataFrame, limit: int = 300) -> DataFrame:

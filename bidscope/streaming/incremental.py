@@ -58,7 +58,7 @@ def latest_snapshot(spark: SparkSession, out: str, before_batch: int | None = No
         return None
     if before_batch is not None:
         index = index.filter(F.col("batch_id") < before_batch)
-    last = index.agg(F.max("run_id").alias("m")).first()["m"]
+    last = index.agg(F.max_by("run_id", F.struct("batch_id", "run_id")).alias("m")).first()["m"]
     if last is None:
         return None
     return SO.read_back(spark, SO.table_path(out, "snapshots", f"run_id={last}"))
