@@ -1,10 +1,9 @@
 """Filter page addresses by rules, and by the reputation of their hosts.
 
 The share of bad pages of a host is estimated from labelled pages by empirical
-Bayes: each suffix is shrunk towards all pages,
-each registered domain towards its suffix, and each host towards its domain,
-through beta priors whose strengths are fitted to how much groups of a level
-differ.  A page without a rule is blocked if even the lower bound of its host's
+Bayes: each suffix is shrunk towards all pages, each registered domain towards
+its suffix, and each host towards its domain, through beta priors whose
+strengths are fitted to how much groups of a level differ.  A page without a rule is blocked if even the lower bound of its host's
 bad share is over the limit.  Everything is DataFrame expressions.
 """
 

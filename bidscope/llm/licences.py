@@ -9,8 +9,8 @@ the family's template; a notice that fails either test is ``unknown``.
 
 Only words of the templates have weights, so the model is a small fixed table.
 Scanning is DataFrame expressions: split into paragraphs, join words with the
-weights, and sum.  Paragraphs without any telling word are passed over at once,
-as their sum could only give ``none``.
+weights, and sum.  A notice has at least one telling word, such as "license" or
+"permission"; paragraphs without one are passed over at once.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ CLASSES = ["none", "unknown", *TEMPLATES]
 SURE = 0.5
 ALIKE = 0.5
 # A word is telling if it raises some class over "none" by more than this.
-TELLING = 0.25
+TELLING = 0.9
 
 
 def terms(text: str) -> set[str]:
