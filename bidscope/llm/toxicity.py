@@ -2,10 +2,10 @@
 
 Words are compared by the subsequences of three letters they share, letters in
 between allowed at a discount, so an insult is still known when it is inflected
-or has characters put into it.  The kernel of a sentence with a landmark word
-is that of its most telling word.  Labels belong to documents, so training
+or has characters put into it.  Labels belong to documents, so training
 picks the telling word of each toxic document, learns to part those words from
-all words of clean sentences, and picks again.
+all words of clean sentences, and picks again.  A text is judged by its few most
+telling words: one word that resembles an insult may be chance, three are not.
 
 The machine is linear in Nystrom features (kernels with a few hundred landmark
 words).  Since those are sums over subsequences, the fitted machine folds into
@@ -35,6 +35,8 @@ REGULARIZATION = 1e-3
 NEGATIVES = 6000
 CLEAN_COST = 40
 ROUNDS = 5
+# Words that a text is judged by.
+TELLING = 3
 
 _WEIGHTS = [DISCOUNT ** (far - 2) for _, far in SHAPES]
 _MARK = 28
@@ -105,23 +107,34 @@ class Spelling:
             out[self.text[first]] = np.maximum.reduceat(values, first)
         return out
 
+    def largest(self, values: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` largest values above -1 among the words of each text, filled up with -1."""
+        above = np.flatnonzero(values > -1)
+        text, value = self.text[above], values[above]
+        order = np.lexsort((-value, text))
+        text, value = text[order], value[order]
+        rank = np.arange(len(text)) - np.searchsorted(text, text)
+        out = np.full((self.rows, count), -1.0)
+        out[text[rank < count], rank[rank < count]] = value[rank < count]
+        return out
+
 
 @dataclass
 class Machine:
-    """Subsequence weights, offset, and the line that turns a margin into a probability."""
+    """Subsequence weights, offset, and what turns the margins of the most telling words into a probability."""
 
     table: np.ndarray
     offset: float
-    slope: float
+    slopes: np.ndarray
     shift: float
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """The margin of the most telling word of each text."""
+        """The margins of the most telling words of each text, largest first."""
         spelled = Spelling(texts)
-        return spelled.best(spelled.sums(self.table) + self.offset)
+        return spelled.largest(spelled.sums(self.table) + self.offset, TELLING)
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.shift, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.margins(texts) @ self.slopes + self.shift, -30, 30)))
 
 
 def _separate(features: np.ndarray, wanted: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -140,17 +153,20 @@ def _separate(features: np.ndarray, wanted: np.ndarray, cost: np.ndarray) -> np.
     return weights
 
 
-def _logistic(margin: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of the probability of label 1 given a margin (Platt's scaling)."""
+def _logistic(margins: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and shift of the probability of label 1 given margins (Platt's scaling)."""
     target = np.where(label == 1, (label.sum() + 1) / (label.sum() + 2), 1 / ((label == 0).sum() + 2))
-    x, w = np.column_stack([margin, np.ones(len(margin))]), np.array([1.0, 0.0])
+    x = np.column_stack([margins, np.ones(len(margins))])
+    w = np.append(np.full(margins.shape[1], 1 / margins.shape[1]), 0.0)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2) * 1e-3, x.T @ (p - target) + 1e-3 * w)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w)) * 1e-2, x.T @ (p - target) + 1e-2 * w)
         w = w - np.clip(step, -2, 2)
+        # A more telling word never lowers the score.
+        w[:-1] = np.maximum(w[:-1], 0)
         if np.abs(step).max() < 1e-6:
             break
-    return float(max(w[0], 0)), float(w[1])
+    return w[:-1], float(w[-1])
 
 
 def _strings(words: list[bytes]) -> pa.Array:
@@ -223,7 +239,7 @@ def train(texts: list[str], label: np.ndarray) -> Machine:
     cleared[pairs[1, label[pairs[0]] == 0]] = True
     clean, suspects = [w for w, c in zip(words, cleared) if c], [w for w, c in zip(words, cleared) if not c]
     if not clean or not suspects:
-        return Machine(np.zeros(1 << 18), -1.0, 0.0, float(np.log(label.mean() / (1 - label.mean()))))
+        return Machine(np.zeros(1 << 18), -1.0, np.zeros(TELLING), float(np.log(label.mean() / (1 - label.mean()))))
     pairs = pairs[:, ~cleared[pairs[1]]]
     pairs[1] = (np.cumsum(~cleared) - 1)[pairs[1]]
 
@@ -239,9 +255,9 @@ def train(texts: list[str], label: np.ndarray) -> Machine:
         value = _by_word(suspects, table)
         # Clean words that look worst stay in view from now on.
         seen = np.union1d(seen, np.argsort(-_by_word(clean, table), kind="stable")[:NEGATIVES // 4])
-    machine = Machine(table, offset, 1.0, 0.0)
+    machine = Machine(table, offset, np.zeros(TELLING), 0.0)
     margin = np.concatenate([machine.margins(pa.array(part, pa.large_string())) for part in _in_parts(texts, 100)])
-    machine.slope, machine.shift = _logistic(margin, label)
+    machine.slopes, machine.shift = _logistic(margin, label)
     return machine
 
 
