@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 # Unicode whitespace as Python's ``\s`` sees it.  Java's ``(?U)\s`` misses the
 # four information separators U+001C..U+001F, so they are added explicitly.
@@ -81,6 +82,24 @@ def loose_float(c) -> Column:
     )
 
 
+def json_documents(text, schema: str | DataType) -> Column:
+    """``text`` parsed as one JSON document: an array with it alone, else NULL.
+
+    Strict: no single quotes and nothing after the document; repeated keys and
+    any size are fine.  A second element behind the document shows whether the
+    text ended where its document does.
+    """
+    closed = F.concat(F.lit("["), col(text), F.lit(",{}]"))
+    parsed = F.from_json(closed, ArrayType(schema) if isinstance(schema, DataType) else f"array<{schema}>",
+                         {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 2, F.slice(parsed, 1, 1))
+
+
+def valid_json(text) -> Column:
+    """True if ``text`` is one valid JSON document."""
+    return json_documents(text, "string").isNotNull()
+
+
 def strict_int(c) -> Column:
     """Drop thousands commas and parse a plain integer; anything else is NULL."""
     s = F.regexp_replace(col(c), ",", "")

@@ -25,7 +25,7 @@ RAW_NOTICE = ("struct<detail_url:string, attachments:array<struct<name:string,ur
 
 def parsed_raw(raw: Column) -> Column:
     """The raw record as ``RAW_NOTICE``; NULL unless it is a valid JSON object."""
-    valid = F.try_parse_json(raw).isNotNull() & F.ltrim(raw).startswith("{")
+    valid = C.valid_json(raw) & F.ltrim(raw).startswith("{")
     return F.when(valid, F.from_json(raw, RAW_NOTICE))
 
 

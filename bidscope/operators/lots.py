@@ -140,7 +140,7 @@ def market_queries(top: DataFrame, k: int = 3) -> DataFrame:
               .otherwise(F.col("general_query")))
     key = F.when(F.col("route") == "apparel", apparel_lookup_key(app_q)).otherwise(F.col("query"))
     out = with_general.withColumn("query", query).withColumn("lookup_key", key)
-    return out.select(*cat.columns, "query", "lookup_key", "general_query")
+    return out.select(*cat.columns, "query", "lookup_key")
 
 
 def first_workbook(details: DataFrame) -> DataFrame:

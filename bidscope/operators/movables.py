@@ -47,7 +47,7 @@ def json_candidates(pages: DataFrame, rules: DataFrame, rule_id: int = 1) -> Dat
     known = F.broadcast(pages.sparkSession.createDataFrame(
         [(k,) for k, _ in MOVABLE_PRESET_LABELS], "preset string"))
     ok = (pages.filter(F.col("error").isNull() & F.col("body").isNotNull())
-          .filter(F.try_parse_json("body").isNotNull())
+          .filter(C.valid_json("body"))
           .join(known, "preset", "left_semi")
           .join(rule, "preset"))
     ex = ok.select("fetch_id", "run_id", "preset", "preset_pos", "profile_no",

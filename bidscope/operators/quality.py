@@ -24,11 +24,11 @@ def _reason(table: str, df: DataFrame) -> Column:
     payload = F.col(PAYLOAD_COLUMN[table])
     out = F.when(F.col("error").isNotNull(), F.lit("fetch_error")).when(payload.isNull(), F.lit("empty_payload"))
     if table in JSON_PAYLOADS:
-        out = out.when(JSON_PAYLOADS[table]() & F.col("_parsed").isNull(), F.lit("bad_json"))
+        out = out.when(JSON_PAYLOADS[table]() & F.col("_json").isNull(), F.lit("bad_json"))
     if table == "court_pages":
-        # The body is parsed once: a missing record array and a JSON null both mean no records.
-        records = F.try_variant_get(F.col("_parsed"), "$.data.dlt_srchResult", "variant")
-        out = out.when(records.isNull() | F.is_variant_null(records), F.lit("no_records"))
+        # A missing record array and a JSON null both mean no records.
+        records = F.get_json_object(F.col("_json")[0], "$.data.dlt_srchResult")
+        out = out.when(records.isNull(), F.lit("no_records"))
     if table == "workbooks":
         out = out.when(F.col("bad_workbook"), F.lit("bad_workbook"))
     return out
@@ -49,7 +49,7 @@ def landing_quarantine(tables: dict[str, DataFrame], bad_workbooks: DataFrame |
             df = df.join(bad_workbooks.select("fetch_id", F.lit(True).alias("bad_workbook")), "fetch_id", "left") \
                    .withColumn("bad_workbook", F.coalesce(F.col("bad_workbook"), F.lit(False)))
         if name in JSON_PAYLOADS:
-            df = df.withColumn("_parsed", F.try_parse_json(F.col(PAYLOAD_COLUMN[name])))
+            df = df.withColumn("_json", C.json_documents(PAYLOAD_COLUMN[name], "string"))
         judged = df.select("fetch_id", "run_id", _reason(name, df).alias("reason"))
         out.append(judged.groupBy("fetch_id")
                    .agg(F.first("run_id").alias("run_id"), F.first("reason").alias("reason"),

@@ -219,8 +219,7 @@ class RunBatch:
         and computing it parses every court page."""
         L = self.land
         return self.keep(R.search_summaries(L.court_pages, self.court_scan, L.court_profiles, L.board_pages,
-                                            self.board, L.board_profiles, L.movable_pages, L.movable_cards,
-                                            self.movable_rows))
+                                            self.board, L.board_profiles, L.movable_pages, self.movable_json))
 
     # ------------------------------------------------------------ lots and market
     @cached_property
@@ -276,8 +275,8 @@ class RunBatch:
 
     @cached_property
     def item_quotes(self) -> DataFrame:
-        tables = MK.quote_tables(self.land.market_pages, self.market_quotes, self.fallback_quotes, self.price_bands)
-        return self.keep(MK.quote_fallback(self.market_queries, tables))
+        answers = MK.page_quotes(self.land.market_pages, self.market_quotes, self.fallback_quotes, self.price_bands)
+        return self.keep(MK.quote_fallback(self.market_queries, answers))
 
     @cached_property
     def market_decisions(self) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bidscope.functions import columns as C
+
 # Keys of one auction record that the listing jobs read, in payload order.
 COURT_RECORD_KEYS = [
     "docid", "boCd", "srnSaNo", "maemulSer", "gamevalAmt", "minmaePrice", "maeGiil",
@@ -31,7 +33,7 @@ COURT_PAGE_SCHEMA = T.StructType([
 def parse_court_pages(pages: DataFrame) -> DataFrame:
     """Parse each usable page body once; adds ``page`` (struct) and ``usable``."""
     ok = pages.filter(F.col("error").isNull() & F.col("body").isNotNull())
-    return ok.withColumn("page", F.from_json("body", COURT_PAGE_SCHEMA))
+    return ok.withColumn("page", C.json_documents("body", COURT_PAGE_SCHEMA)[0])
 
 
 def court_page_scan(pages: DataFrame, keep_codes: bool = False) -> DataFrame:
