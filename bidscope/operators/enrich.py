@@ -68,8 +68,9 @@ def enrichment_targets(needs: DataFrame, new: DataFrame, k: int = ENRICH_LATEST)
 
 
 def latest_workbook_fetch(workbooks: DataFrame) -> DataFrame:
-    """One workbook fetch per (run, attachment URL): the latest, then the highest id."""
-    return (workbooks.groupBy("run_id", "attachment_url")
+    """One workbook fetch per (run, attachment URL): the latest that worked, then the highest id."""
+    return (workbooks.filter(F.col("error").isNull() & F.col("content").isNotNull())
+            .groupBy("run_id", "attachment_url")
             .agg(F.max_by(F.col("fetch_id"), F.struct("fetched_at", "fetch_id")).alias("workbook_fetch_id")))
 
 
