@@ -126,7 +126,7 @@ class Machine:
     table: np.ndarray
     offset: float
     slopes: np.ndarray
-    shift: float
+    shift: np.ndarray
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """The margins of the most telling words of each text, largest first."""
@@ -134,7 +134,9 @@ class Machine:
         return spelled.largest(spelled.sums(self.table) + self.offset, TELLING)
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.margins(texts) @ self.slopes + self.shift, -30, 30)))
+        """The higher of two probabilities: by the most telling word alone, and by all of them."""
+        odds = (self.margins(texts) @ self.slopes + self.shift).max(axis=1)
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
 def _separate(features: np.ndarray, wanted: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -239,7 +241,7 @@ def train(texts: list[str], label: np.ndarray) -> Machine:
     cleared[pairs[1, label[pairs[0]] == 0]] = True
     clean, suspects = [w for w, c in zip(words, cleared) if c], [w for w, c in zip(words, cleared) if not c]
     if not clean or not suspects:
-        return Machine(np.zeros(1 << 18), -1.0, np.zeros(TELLING), float(np.log(label.mean() / (1 - label.mean()))))
+        return Machine(np.zeros(1 << 18), -1.0, np.zeros((TELLING, 1)), np.log([label.mean() / (1 - label.mean())]))
     pairs = pairs[:, ~cleared[pairs[1]]]
     pairs[1] = (np.cumsum(~cleared) - 1)[pairs[1]]
 
@@ -255,9 +257,10 @@ def train(texts: list[str], label: np.ndarray) -> Machine:
         value = _by_word(suspects, table)
         # Clean words that look worst stay in view from now on.
         seen = np.union1d(seen, np.argsort(-_by_word(clean, table), kind="stable")[:NEGATIVES // 4])
-    machine = Machine(table, offset, np.zeros(TELLING), 0.0)
+    machine = Machine(table, offset, np.zeros((TELLING, 2)), np.zeros(2))
     margin = np.concatenate([machine.margins(pa.array(part, pa.large_string())) for part in _in_parts(texts, 100)])
-    machine.slopes, machine.shift = _logistic(margin, label)
+    for way, count in enumerate((1, TELLING)):
+        machine.slopes[:count, way], machine.shift[way] = _logistic(margin[:, :count], label)
     return machine
 
 
