@@ -3,8 +3,10 @@
 The share of bad pages of a host is estimated from labelled pages by empirical
 Bayes: each suffix is shrunk towards all pages, each registered domain towards
 its suffix, and each host towards its domain, through beta priors whose
-strengths are fitted to how much groups of a level differ.  A page without a rule is blocked if even the lower bound of its host's
-bad share is over the limit.  Everything is DataFrame expressions.
+strengths are fitted to how much groups of a level differ.  A host without
+labelled pages is judged by what its domain, else its suffix, else all pages say
+about a new host.  A page without a rule is blocked if even the lower bound of
+its host's bad share is over the limit.  Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidscope.llm.scratch import saved
+
 #: (host and path prefix, verdict)
 RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 LIMIT = 0.5
@@ -44,32 +48,42 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return fits
 
 
-def reputations(outcomes: DataFrame) -> DataFrame:
-    """The beta posterior of each host's bad share: ``host``, ``a``, ``b``.
+def _with_parents(hosts: DataFrame) -> DataFrame:
+    """Adds the registered domain (the last two labels of ``host``) and the suffix (the last one)."""
+    return hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
+
 
+def reputations(outcomes: DataFrame) -> dict[str, DataFrame]:
+    """What is known of the bad share of hosts, as beta distributions ``a``, ``b``.
+
+    ``host`` holds the posterior of each labelled host; ``domain``, ``suffix``
+    and ``all`` (one row) hold the prior of a further host below them.
     ``outcomes`` has one row per labelled page: ``host`` and ``bad`` (0 or 1).
-    A registered domain is the last two labels of a host, a suffix the last one.
     """
-    levels = [("host", None), ("domain", 2), ("suffix", 1)]
-    counts = outcomes.groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("k"))
-    for name, labels in levels[1:]:
-        counts = counts.withColumn(name, F.substring_index("host", ".", -labels))
-    total = counts.agg(((F.sum("k") + 0.5) / (F.sum("n") + 1)).alias("share"))
-    known = counts.select("suffix").distinct().crossJoin(F.broadcast(total))
+    counts = saved(_with_parents(outcomes.groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("k"))), "labelled-hosts")
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("k", "n")]
+    total = counts.agg((sums[0] + 0.5).alias("a"), (sums[1] - sums[0] + 0.5).alias("b"))
+    size = F.col("a") + F.col("b")
+    found = {"all": total}
+    known = counts.select("suffix").distinct().crossJoin(F.broadcast(total.select((F.col("a") / size).alias("share"))))
     parent = "suffix"
-    for name, _ in reversed(levels):
+    for name in ("suffix", "domain", "host"):
         groups = counts.groupBy(*dict.fromkeys([name, parent])).agg(F.sum("n").alias("n"), F.sum("k").alias("k")).join(known, parent)
         # Variance between groups beyond that of the draws; a large strength means that groups agree.
         spread = F.sum(F.pow(F.col("k") - F.col("n") * F.col("share"), 2) - F.col("n") * F.col("share") * (1 - F.col("share")))
         draws = F.sum(F.col("n") * (F.col("n") - 1) * F.col("share") * (1 - F.col("share")))
         alike = F.least(F.greatest(spread / F.greatest(draws, F.lit(1e-9)), F.lit(0.001)), F.lit(0.9))
-        strength = groups.agg(F.coalesce(1 / alike - 1, F.lit(1.0)).alias("strength"))
-        posterior = groups.crossJoin(F.broadcast(strength)).select(
+        strength = F.broadcast(groups.agg(F.coalesce(1 / alike - 1, F.lit(1.0)).alias("strength")))
+        posterior = saved(groups.crossJoin(strength).select(
             name, (F.col("k") + F.col("strength") * F.col("share")).alias("a"),
-            (F.col("n") - F.col("k") + F.col("strength") * (1 - F.col("share"))).alias("b"))
-        known, parent = posterior.select(name, (F.col("a") / (F.col("a") + F.col("b"))).alias("share"), "a", "b"), name
-        known = known if name == "host" else known.drop("a", "b")
-    return known.select("host", "a", "b")
+            (F.col("n") - F.col("k") + F.col("strength") * (1 - F.col("share"))).alias("b")), f"{name}-records")
+        # A new group below an ancestor has the ancestor's mean; its variance is the ancestor's and that between groups.
+        less = F.col("strength") / (F.col("strength") + size + 1)
+        found = {above: rows.crossJoin(strength).withColumns({"a": F.col("a") * less, "b": F.col("b") * less}).drop("strength")
+                 for above, rows in found.items()}
+        found[name] = posterior
+        known, parent = posterior.select(name, (F.col("a") / size).alias("share")), name
+    return found
 
 
 def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -77,8 +91,8 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
 
     A rule fits its host and all subdomains if the path starts with the rule's;
     the longest wins.  Pages without a rule follow their host's reputation, whose
-    posterior bound is in ``bad_at_least``; hosts without a labelled page are
-    allowed.  ``outcomes`` holds the labelled pages: ``url`` and ``bad`` (0 or 1;
+    lower bound is in ``bad_at_least``; a host without a labelled page has that of
+    a new host of its domain, else of its suffix, else of all pages.  ``outcomes`` holds the labelled pages: ``url`` and ``bad`` (0 or 1;
     other rows are ignored).  Null addresses and those without ``://`` have an empty host and
     path and are judged as one host.  Repeated rows come back each.
     """
@@ -87,7 +101,11 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
     outcomes = outcomes.where("bad in (0, 1)").select(host_of(F.col("url")).alias("host"), "bad")
     size = F.col("a") + F.col("b")
     bound = F.col("a") / size - CAUTION * F.sqrt(F.col("a") * F.col("b") / (size * size * (size + 1)))
-    known = reputations(outcomes).select("host", F.greatest(bound, F.lit(0.0)).alias("bad_at_least"))
+    bound = F.greatest(bound, F.lit(0.0))
+    found = {name: rows.withColumn(f"by_{name}", bound).drop("a", "b") for name, rows in reputations(outcomes).items()}
+    known = (_with_parents(parts.select("host").distinct()).join(found["host"], "host", "left").join(found["domain"], "domain", "left")
+             .join(F.broadcast(found["suffix"]), "suffix", "left").crossJoin(F.broadcast(found["all"]))
+             .select("host", F.coalesce("by_host", "by_domain", "by_suffix", "by_all").alias("bad_at_least")))
     by_host = F.when(F.col("bad_at_least") > LIMIT, "block").otherwise("allow")
     return parts.join(known, "host", "left").select(
         "page_id", "host", "path", F.col("fits.rule").alias("rule"), F.coalesce("fits.verdict", by_host).alias("verdict"), "bad_at_least")

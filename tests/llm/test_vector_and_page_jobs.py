@@ -71,3 +71,14 @@ def test_pages(spark):
         5: ("", "", None, "allow"), 6: ("b.net", "/es/2", "net/es/", "block"), 7: ("bad.org", "/7", None, "block"),
         8: ("good.org", "/8", None, "allow"), 9: ("new.org", "/9", None, "allow")}
     assert hosts.judge_pages(pages.limit(0), outcomes.limit(0)).count() == 0
+
+
+def test_pages_of_hosts_without_labels(spark):
+    """A host without labels follows its domain, else its suffix."""
+    urls = ["http://new.bad.org/1", "http://new.good.org/2", "http://other.org/3", "http://new.worse/4", "http://other.better/5", "http://a.else/6"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labelled = [(f"http://{sub}.{name}/x", bad) for sub in "abc" for name, bad in (("bad.org", 1), ("good.org", 0)) for _ in range(30)]
+    labelled += [(f"http://{name}{i}.{suffix}/x", bad) for i in range(20) for name, suffix, bad in (("p", "worse", 1), ("q", "better", 0)) for _ in range(9)]
+    rows = hosts.judge_pages(pages, spark.createDataFrame(labelled, "url string, bad int")).collect()
+    assert {r.host: r.verdict for r in rows} == {
+        "new.bad.org": "block", "new.good.org": "allow", "other.org": "allow", "new.worse": "block", "other.better": "allow", "a.else": "allow"}
