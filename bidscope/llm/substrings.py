@@ -20,13 +20,14 @@ an equal symbol, so a wrong match needs two independent equal names.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bidscope.llm.scratch import saved
 from bidscope.llm.words import Ranges, Words, mix, slices
@@ -161,13 +162,14 @@ def _cut(window: int):
                                      words.text_start.tolist(), words.counts.tolist(), removed.tolist()):
                 pieces = (text or b"").split()
                 kept.append(b" ".join(compress(pieces, (~gone[a:a + n]).tolist()) if r else pieces))
+            also = [c for c in ("text", "row") if "row" in part.schema.names]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(words.counts.astype(np.int64)), pa.array(removed.astype(np.int64)),
-                 pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
+                 pa.array(kept, pa.binary()).cast(pa.string()), *map(part.column, also)], ["doc_id", "n_words", "n_removed", "kept", *also])
     return run
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, carry: Sequence[str] = ()) -> DataFrame:
     """Each document without the passages that also stand in one with a smaller ``doc_id``.
 
     A word goes if some window of ``window`` consecutive words around it also
@@ -177,11 +179,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Null and empty texts have no words and an empty ``kept``.  Rows with a null
     ``doc_id`` are kept whole and cut nothing from others.  Rows that share a
-    ``doc_id`` do not cut each other.  Other columns of ``docs`` are ignored.
+    ``doc_id`` do not cut each other.  The columns named in ``carry`` come back in
+    the struct ``row``, beside the whole ``text``; others are ignored.
     """
     if window < 2 * CONTEXT + 2 * LONGEST:
         raise ValueError(f"window must be at least {2 * CONTEXT + 2 * LONGEST} words")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts_of = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
+    texts = docs.select(*texts_of)
     spans = saved(texts.where("doc_id is not null").mapInArrow(_name_covers(window), "key long, cover long, doc_id long"), "covers")
     covers = spans.groupBy("key", "cover").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     keys = (covers.groupBy("key").agg(F.count("*").alias("covers"), F.min("first").alias("lo"), F.max("last").alias("hi"))
@@ -197,5 +201,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     single = (windows.join(earliest, ["key", "name"]).where("doc_id > first")
               .groupBy("doc_id").agg(F.collect_set("name").alias("single")))
     flags = whole.join(single, "doc_id", "full_outer")
-    return texts.join(flags, "doc_id", "left").mapInArrow(
-        _cut(window), "doc_id long, n_words long, n_removed long, kept string")
+    result = T.StructType().add("doc_id", "long").add("n_words", "long").add("n_removed", "long").add("kept", "string")
+    if carry:
+        texts = docs.select(*texts_of, F.struct(*carry).alias("row"))
+        result = result.add("text", "string").add(texts.schema["row"])
+    return texts.join(flags, "doc_id", "left").mapInArrow(_cut(window), result)

@@ -32,16 +32,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    later = jaccard.near_duplicates(docs).where("doc_id <> component_id")
-    return docs.join(later.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The first document of each group of near-duplicates, once.
+
+    Rows are compared one by one, also those that share a ``doc_id``.  Texts
+    without words are repeats only under the same ``doc_id``; rows without a
+    ``doc_id`` stay.
+    """
+    rows = saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-rows")
+    named = rows.where("doc_id is not null")
+    groups = jaccard.near_duplicates(named.select(F.col("row_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_id")
+    empty = F.col("n_shingles") == 0
+    first = (groups.join(named.select("row_id", "doc_id"), "row_id")
+             .groupBy(F.when(~empty, F.col("component_id")).alias("group"), F.when(empty, F.col("doc_id")).alias("empty_id"))
+             .agg(F.min(F.struct("doc_id", "row_id")).alias("first")).select("first.row_id"))
+    return named.join(first, "row_id", "left_semi").unionByName(rows.where("doc_id is null")).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; the others keep their text as it is."""
-    cut = substrings.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
-    text = F.coalesce("kept", "text")
-    return docs.join(cut, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    cut = substrings.remove_repeats(docs, carry=others)
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
+    return cut.select("row.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
