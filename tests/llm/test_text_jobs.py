@@ -126,6 +126,21 @@ def test_licence_notices(spark):
     assert got == {0: "mit", 1: "apache", 2: "unknown", 3: None, 4: None, 5: None}
 
 
+def test_licences_in_short_lines_and_long_paragraphs(spark):
+    """Made-up prose around usual notices."""
+    prose = "We went to the market in the morning and found that the price of bread had gone up again, so the children were sent home with a bag of apples. "
+    grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
+             "\"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+             "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+             "subject to the following conditions:")
+    texts = ["CC BY-SA 4.0", grant, prose * 3 + "Released under the MIT License.", prose * 3, "Under the Mozilla Public License, version 2.0", "GNU GPL v3",
+             prose + "\n" + prose + "CC BY-SA 4.0"]
+    got = {r.doc_id: r.licence for r in licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {0: "creative-commons", 1: "mit", 2: "mit", 3: None, 4: "unknown", 5: "gpl", 6: "creative-commons"}
+    weights, offsets = licences.train()
+    assert offsets.argmax() == 0 and not any(weights[t].any() for t in weights if not licences.speaks(t))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, label int")
     assert substrings.remove_repeats(none).count() == 0
