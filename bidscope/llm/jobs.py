@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.llm import hosts, jaccard, licences, neighbours, packing, quality, similar_vectors, substrings, tokens, toxicity
+from bidscope.llm import (hosts, jaccard, licences, mixing, neighbours, packing, phrases, quality, runs, similar_vectors, substrings,
+                          tokens, toxicity)
+from bidscope.operators.ranking import rank_within
 
 ACCEPT = 0.7
 
@@ -108,3 +110,29 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix takes of each document, with sources in order weighing 1, 2, 3, 1, 2, 3 and so on."""
+    docs = _table(spark, root, "documents")
+    sources = rank_within(docs.select(F.col("source").cast("string").alias("source")).distinct(), [], [F.col("source").asc_nulls_last()])
+    mix = mixing.mix_sources(docs, sources.select("source", ((F.col("rank") - 1) % 3 + 1).alias("weight")))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The fixed phrases of each language."""
+    return phrases.collocations(_table(spark, root, "documents"))
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """The runs of each document, the most often repeated one, and digests of all runs and of the collapsed text."""
+    found = runs.collapse_runs(docs)
+    times = lambda r: r["length"] / r["period"]
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(times(r) > times(best), r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"))
