@@ -31,7 +31,7 @@ AT_LEAST = 10
 INSIDE = 50
 TOP = 2000
 # Parts of the texts in a circle, and slots of the table.
-PARTS = 3
+PARTS = 2
 SLOTS = 1 << 22
 
 # A phrase is up to three words, each a 64-bit name, 0 where there is none.  The
@@ -181,5 +181,5 @@ def collocations(docs: DataFrame, at_least: int = AT_LEAST, inside: int = INSIDE
     total = counts.where("w1 = 0").select("lang", F.col("n").alias("words"))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored.select("lang", F.concat_ws(" ", "s1", "s2", "s3").alias("phrase"), "a", "lowest.l", "lowest.r", "lowest.score")
-            .withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
-            .join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("words").alias("n"), "score"))
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("words").alias("n"), "score"))
