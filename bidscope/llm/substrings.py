@@ -13,6 +13,10 @@ Two Spark rounds decide which windows repeat:
    inside them.  Only there, and only for the first document with each cover,
    single windows are named and compared.
 
+A passage that stands in very many documents has few different covers, each of
+them common.  These are sent to all tasks, which look them up, instead of marking
+every document by a join.
+
 No round moves a text's words; the texts themselves are joined twice with the
 small lists of what repeats.  Names are 64 bits and are always compared within
 an equal symbol, so a wrong match needs two independent equal names.
@@ -38,6 +42,8 @@ WINDOW = 50
 PAIR_ROUNDS = 2
 LONGEST = 8
 CONTEXT = 8
+# A cover is common if more than one in COMMON of all covers equals it, so at most COMMON are.
+COMMON = 2000
 
 
 def recompress(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +122,11 @@ def _owned(owner: np.ndarray, names: np.ndarray) -> np.ndarray:
     return mix(names ^ mix(owner.astype(np.uint64) + np.uint64(1)))
 
 
+def _named(keys: np.ndarray, covers: np.ndarray) -> np.ndarray:
+    """One name for a symbol and its cover."""
+    return mix(covers ^ mix(keys))
+
+
 def _name_covers(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -140,15 +151,25 @@ def _name_windows(window: int):
     return run
 
 
-def _cut(window: int):
+def _after_first(w: Windows, ids: pa.Array, names: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether each cover is one of ``names`` (sorted) and stands in a document after the first that has it."""
+    at = np.minimum(np.searchsorted(names, _named(w.keys, w.covers)), len(names) - 1)
+    known = ids.is_valid().to_numpy(zero_copy_only=False)[w.owner]
+    return known & (names[at] == _named(w.keys, w.covers)) & (ids.fill_null(0).to_numpy()[w.owner] > first[at])
+
+
+def _cut(window: int, common=None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = Words(part.column("text"))
             gone = np.zeros(len(words), bool)
-            if part.column("whole").null_count + part.column("single").null_count < 2 * part.num_rows:
+            if common or part.column("whole").null_count + part.column("single").null_count < 2 * part.num_rows:
                 w = Windows(words, window)
                 if len(w.at):
-                    out = np.isin(_owned(w.owner, w.covers), _listed(part, "whole"))[w.group]
+                    whole = np.isin(_owned(w.owner, w.covers), _listed(part, "whole"))
+                    if common:
+                        whole |= _after_first(w, part.column("doc_id"), *common.value)
+                    out = whole[w.group]
                     single = _listed(part, "single")
                     if len(single):
                         out |= np.isin(_owned(w.owner[w.group], w.names.names(w.at, w.at + window)), single)
@@ -187,12 +208,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, carry: Sequence[str] =
     texts_of = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     texts = docs.select(*texts_of)
     spans = saved(texts.where("doc_id is not null").mapInArrow(_name_covers(window), "key long, cover long, doc_id long"), "covers")
-    covers = spans.groupBy("key", "cover").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    covers = spans.groupBy("key", "cover").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
     keys = (covers.groupBy("key").agg(F.count("*").alias("covers"), F.min("first").alias("lo"), F.max("last").alias("hi"))
             .where("lo < hi").select("key", "covers"))
     shared = saved(covers.join(keys, "key"), "shared-covers")
 
-    whole = (spans.join(shared.where("first < last").select("key", "cover", "first"), ["key", "cover"])
+    repeated = shared.where("first < last")
+    is_common = F.col("n") * COMMON > spans.count()
+    common = repeated.where(is_common).select("key", "cover", "first").toPandas()
+    shipped = None
+    if len(common):
+        names = _named(*(common[c].to_numpy(np.int64).view(np.uint64) for c in ("key", "cover")))
+        order = np.argsort(names)
+        shipped = docs.sparkSession.sparkContext.broadcast((names[order], common["first"].to_numpy(np.int64)[order]))
+    whole = (spans.join(repeated.where(~is_common).select("key", "cover", "first"), ["key", "cover"])
              .where("doc_id > first").groupBy("doc_id").agg(F.collect_set("cover").alias("whole")))
     asked = shared.where("covers > 1").groupBy(F.col("first").alias("doc_id")).agg(F.collect_set("cover").alias("asked"))
     windows = saved(texts.join(asked, "doc_id").mapInArrow(_name_windows(window), "key long, name long, doc_id long"), "windows")
@@ -205,4 +234,4 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, carry: Sequence[str] =
     if carry:
         texts = docs.select(*texts_of, F.struct(*carry).alias("row"))
         result = result.add("text", "string").add(texts.schema["row"])
-    return texts.join(flags, "doc_id", "left").mapInArrow(_cut(window), result)
+    return texts.join(flags, "doc_id", "left").mapInArrow(_cut(window, shipped), result)

@@ -34,7 +34,10 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, key string, component string").repartition(4).cache()
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("common", [2000, 1])
+def test_repeated_passages(docs, monkeypatch, common):
+    """Covers of the shared passage are common with 2000 places; with 1 they are marked by the join."""
+    monkeypatch.setattr(substrings, "COMMON", common)
     seen, expected = {}, {}
     for row in sorted(docs.collect(), key=lambda r: r.doc_id):
         words = WORD.findall(row.text or "")
