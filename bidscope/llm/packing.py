@@ -96,15 +96,15 @@ def from_patterns(patterns: list[tuple[int, ...]], length: list[int], capacity:
 
 
 def evolve(length: list[int], patterns: list[tuple[int, ...]], capacity: int, seed: int) -> Bins:
-    """Pack documents of the given lengths; the same input gives the same bins."""
+    """Pack documents of the given lengths; the same input gives the same bins.
+
+    The first solutions take the documents in any order, so their bins are
+    filled unevenly and differ; crossover then puts the well-filled ones together.
+    """
     random = Random(seed)
-    order = sorted(range(len(length)), key=lambda i: -length[i])
-    population = [best_fit([], order, length, capacity)]
-    if patterns:
-        population.append(from_patterns(patterns, length, capacity))
+    population = [from_patterns(patterns, length, capacity)] if patterns else []
     while len(population) < POPULATION:
-        near = sorted(order, key=lambda i: -length[i] * random.uniform(0.8, 1))
-        population.append(best_fit([], near, length, capacity))
+        population.append(best_fit([], random.sample(range(len(length)), len(length)), length, capacity))
     bound = -(-sum(length) // capacity)
     rank = lambda bins: fitness(bins, length, capacity)
     population.sort(key=rank, reverse=True)
@@ -175,6 +175,24 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return numbered(first.where(F.col("room") < LOOSE), 0).union(numbered(second, 1))
 
 
+class LibraryWords:
+    """The tokens of single words, from the model of an opened tokenizer."""
+
+    def __init__(self, model, ids: dict[str, int]):
+        self.model, self.ids = model, ids
+
+    def encode(self, words: set[str]) -> dict[str, list[str]]:
+        return {w: [t.value for t in self.model.tokenize(w)] for w in words}
+
+
+class LibraryVocabulary(Vocabulary):
+    """A vocabulary that leaves new words to the tokenizers library; packing needs the ids only once."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self.trie = LibraryWords(self.library.model, self.trie.ids)
+
+
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = CAPACITY) -> DataFrame:
     """The token pieces of each document: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
 
@@ -186,7 +204,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacit
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary.of(shipped.value)
+        vocabulary = LibraryVocabulary.of(shipped.value)
         for part in slices(batches):
             rows = [(d, k, at // 4, min(len(ids) - at, 4 * capacity) // 4, ids[at:at + 4 * capacity])
                     for d, text in zip(part.column("doc_id").to_pylist(), vocabulary.ids(part.column("text").to_pylist()))
