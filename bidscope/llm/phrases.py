@@ -19,11 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.llm.scratch import saved
 from bidscope.llm.words import Words, mix, slices
+from bidscope.operators.ranking import rank_within
 
 LONGEST = 3
 AT_LEAST = 10
@@ -179,7 +180,6 @@ def collocations(docs: DataFrame, at_least: int = AT_LEAST, inside: int = INSIDE
         spelling = frequent.where("w2 = 0").select("lang", F.col("w1").alias(f"w{k}"), F.col("word").alias(f"s{k}"))
         scored = scored.join(spelling, ["lang", f"w{k}"], "left")
     total = counts.where("w1 = 0").select("lang", F.col("n").alias("words"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.select("lang", F.concat_ws(" ", "s1", "s2", "s3").alias("phrase"), "a", "lowest.l", "lowest.r", "lowest.score")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    spelled = scored.select("lang", F.concat_ws(" ", "s1", "s2", "s3").alias("phrase"), "a", "lowest.l", "lowest.r", "lowest.score")
+    return (rank_within(spelled, ["lang"], [F.desc("score"), F.desc("a"), F.col("phrase")]).where(F.col("rank") <= top)
             .join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("words").alias("n"), "score"))
