@@ -171,7 +171,3 @@ def sha1_prefix16(*parts) -> Column:
     """First 16 hex digits of SHA-1 over parts joined by '|', NULL parts as ''."""
     joined = F.concat_ws("|", *[F.coalesce(col(p), F.lit("")) for p in parts])
     return F.substring(F.sha1(F.encode(joined, "UTF-8")), 1, 16)
-
-
-def str_or_empty(c) -> Column:
-    return F.coalesce(col(c).cast("string"), F.lit(""))

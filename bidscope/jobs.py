@@ -16,6 +16,7 @@ from bidscope.operators import reports as R
 from bidscope.operators import state as ST
 from bidscope.plans import store as SO
 from bidscope.plans.batch import RunBatch
+from bidscope.sources.court import COURT_CODE_KEYS
 
 
 def _b(spark: SparkSession, root: str, **kw) -> RunBatch:
@@ -27,7 +28,7 @@ def _b(spark: SparkSession, root: str, **kw) -> RunBatch:
 
 def court_page_scan(spark: SparkSession, root: str) -> DataFrame:
     """One all-string record per listed court auction item, with page position."""
-    return _b(spark, root).court_scan
+    return _b(spark, root).court_scan.drop("record", "fetched_at", *COURT_CODE_KEYS)
 
 
 def normalize_court(spark: SparkSession, root: str) -> DataFrame:
@@ -236,13 +237,15 @@ def listings_conform(spark: SparkSession, root: str, store: str | None = None) -
 def listings_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The stored table after every run's merged listings were upserted in order.
 
-    Writes each run's upserted rows (``listings_versions``, partitioned by run:
-    the rows a run inserted or overwrote, with their times), the table after
-    the last run (``listings``) and the inserted and updated counts per run.
+    Writes each run's upserted rows (``upserted_versions``, partitioned by run:
+    the rows a run inserted or overwrote, with their times, from which
+    ``state.table_after`` gives the table after any run), the table after the last
+    run (``listings``) and the inserted and updated counts per run.
     """
     b = _b(spark, root)
     out = SO.input_store(spark, root, store)
-    SO.write_table(ST.run_versions(b.stored, b.merged), SO.table_path(out, "listings_versions"), ("run_id",))
+    history = ST.listing_history(b.stored, b.merged, b.run_ids, months=None)
+    SO.write_table(ST.run_versions(b.merged, history), SO.table_path(out, "upserted_versions"), ("run_id",), b.run_ids)
     SO.write_table(ST.upsert_counts(b.stored, b.merged), SO.table_path(out, "upsert_counts"))
     path = SO.table_path(out, "listings")
     SO.write_table(ST.upsert_all_runs(b.stored, b.merged), path)

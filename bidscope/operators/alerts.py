@@ -53,6 +53,19 @@ def alert_filter(merged: DataFrame, new: DataFrame, rules: DataFrame) -> DataFra
     )
 
 
+def price_drop_alerts(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Known listings that a lower price has just brought within a rule, best first per run and rule.
+
+    ``changes`` are those of ``state.listing_changes``.  A listing counts if its row
+    now passes the rule and its row before did not, so one that met the rule
+    already gives nothing, however far its price drops.  The few rules are broadcast.
+    """
+    drops = changes.filter(F.col("min_bid_price") < F.col("before.min_bid_price")).alias("l")
+    r = F.broadcast(rules.filter(F.coalesce(F.col("enabled"), F.lit(False)))).alias("r")
+    crossed = rule_condition("l", "r") & ~rule_condition("l.before", "r")
+    return ranked_alerts(drops.join(r, crossed).select("l.*", "r.rule_id"))
+
+
 def best_first_keys() -> list[Column]:
     """Opportunity desc, discount desc, sale date asc (NULL first), fetch order asc."""
     return [

@@ -29,9 +29,13 @@ def parsed_raw(raw: Column) -> Column:
     return F.when(valid, F.from_json(raw, RAW_NOTICE))
 
 
+def _filled(value: Column) -> Column:
+    """Whether a JSON value read as text holds anything."""
+    return F.coalesce(~F.regexp_replace(value, r"\s", "").isin("", "{}", "[]"), F.lit(False))
+
+
 def _sample_has_quote(s: Column) -> Column:
-    quote = F.get_json_object(s, "$.market_price")
-    return quote.isNotNull() & ~quote.isin("", "{}", "[]")
+    return _filled(F.get_json_object(s, "$.market_price"))
 
 
 def needs_enrichment(merged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -48,7 +52,7 @@ def needs_enrichment(merged: DataFrame, stored: DataFrame) -> DataFrame:
     raw = F.coalesce(F.col("stored_raw"), F.col("raw_json"))
     p = parsed_raw(raw)
     samples = F.coalesce(p["item_samples"], F.array().cast("array<string>"))
-    need = (F.size(samples) == 0) | (p["market_compare"].isNull() & ~F.exists(samples, _sample_has_quote))
+    need = (F.size(samples) == 0) | (~_filled(p["market_compare"]) & ~F.exists(samples, _sample_has_quote))
     return (j.withColumn("_p", p).filter(F.col("_p").isNotNull())
              .filter(F.coalesce(need, F.lit(False)))
              .drop("_p", "stored_raw"))

@@ -126,13 +126,14 @@ def candidates(json_c: DataFrame, card_c: DataFrame) -> DataFrame:
 
 
 def movable_cap(cands: DataFrame, rules: DataFrame, rule_id: int = 1) -> DataFrame:
-    """First ``max_items`` candidates per run and kind, before any filter."""
-    max_items = F.broadcast(rules.filter(F.col("rule_id") == rule_id)
-                            .select(F.col("rule_id").alias("_rule_id"), "max_items"))
+    """First ``max_items`` candidates per run and kind, before any filter.
+
+    The one rule's limit is read first: with a fixed number each task keeps only
+    its own first candidates, instead of sending all of a run to one task.
+    """
+    rule = rules.filter(F.col("rule_id") == rule_id).select("max_items").first()
     w = Window.partitionBy("run_id", "kind").orderBy("cap_key")
-    ranked = cands.withColumn("rank", F.row_number().over(w)).withColumn("_rule_id", F.lit(rule_id))
-    return (ranked.join(max_items, "_rule_id").filter(F.col("rank") <= F.col("max_items"))
-            .drop("max_items", "_rule_id"))
+    return cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= (rule["max_items"] or 0 if rule else 0))
 
 
 def _keyword_hit(text: Column, kw: Column) -> Column:

@@ -71,7 +71,7 @@ def normalize_court(scan: DataFrame) -> DataFrame:
     falls back to the case number.  Integers are strict after dropping commas.
     Round is the first non-zero of the sale and failed-round counts, else 0.  Area
     is the first non-zero of max/min area, else the number before '㎡' in the
-    building text.
+    building text.  ``raw_json`` is the whole record, unknown fields included.
     """
     area_text = F.regexp_extract(F.coalesce(F.col("pjbBuldList"), F.lit("")), r"([0-9]+(?:\.[0-9]+)?)㎡", 1)
     title = F.trim(C.join_nonempty(" ", "buldNm", "buldList"))
@@ -82,9 +82,6 @@ def normalize_court(scan: DataFrame) -> DataFrame:
         F.lit("&csNo="), F.url_encode(F.coalesce(F.col("srnSaNo"), F.lit(""))),
         F.lit("&dspslGdsSeq="), F.url_encode(F.coalesce(F.col("maemulSer"), F.lit(""))),
     )
-    raw_keys = [c for c in scan.columns if c not in (
-        "fetch_id", "pos", "run_id", "search_name", "profile_no", "page_no", "total_cnt",
-        "page_size", "fetched_at")]
     return scan.select(
         "fetch_id", "pos", "run_id", "profile_no", "page_no",
         F.col("docid").alias("listing_id"),
@@ -104,7 +101,7 @@ def normalize_court(scan: DataFrame) -> DataFrame:
         ).alias("area_m2"),
         F.coalesce(C.nonblank("mulStatcd"), F.lit("")).alias("status"),
         F.concat(F.lit(COURT_DETAIL_URL + "?"), url_q).alias("source_url"),
-        F.to_json(F.struct(*[F.col(k) for k in raw_keys]), {"ignoreNullFields": "false"}).alias("raw_json"),
+        F.col("record").alias("raw_json"),
         ord_struct(1, "profile_no", "page_no", "pos").alias("ord"),
     )
 
@@ -247,7 +244,3 @@ def normalize_movables(cands: DataFrame) -> DataFrame:
         F.coalesce(C.nonblank("detail_url"), C.nonblank("page_url"), F.lit("")).alias("source_url"),
         raw.alias("raw_json"),
     )
-
-
-def empty_json_array() -> Column:
-    return F.lit(json.dumps([]))

@@ -9,14 +9,8 @@ that brings it (its data columns) and, with retention, the runs between them.
 
 from __future__ import annotations
 
-import bisect
-import calendar
-import datetime
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bidscope.operators.normalize import LISTING_COLUMNS, typed_listing
 from bidscope.sources.landing import SCHEMAS
@@ -59,26 +53,6 @@ def new_listings(merged: DataFrame, stored: DataFrame) -> DataFrame:
             .select("run_id", "listing_id", "source"))
 
 
-def upsert_snapshot(stored: DataFrame, batch: DataFrame, run_id: str) -> DataFrame:
-    """One run's upsert: new ids inserted, present ids overwritten (NULLs included).
-
-    ``created_at`` of a stored id is kept; ``updated_at`` becomes the run time.
-    Stored ids absent from the batch are unchanged.  This is a full outer join on
-    ``listing_id`` choosing the side by key presence, never per-column coalesce.
-    """
-    t = run_time(F.lit(run_id))
-    b = typed_listing(batch).alias("b")
-    s = listings_conform(stored).alias("s")
-    j = s.join(b, F.col("s.listing_id") == F.col("b.listing_id"), "full_outer")
-    in_b = F.col("b.listing_id").isNotNull()
-    cols = [F.coalesce(F.col("b.listing_id"), F.col("s.listing_id")).alias("listing_id")]
-    for c in DATA_COLUMNS:
-        cols.append(F.when(in_b, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-    cols.append(F.when(F.col("s.listing_id").isNotNull(), F.col("s.created_at")).otherwise(t).alias("created_at"))
-    cols.append(F.when(in_b, t).otherwise(F.col("s.updated_at")).alias("updated_at"))
-    return listings_conform(j.select(*cols))
-
-
 def upsert_all_runs(stored: DataFrame, merged: DataFrame) -> DataFrame:
     """The table after applying every run's upsert in ``run_id`` order.
 
@@ -101,24 +75,6 @@ def upsert_all_runs(stored: DataFrame, merged: DataFrame) -> DataFrame:
     return listings_conform(j.select(*cols))
 
 
-def run_versions(stored: DataFrame, merged: DataFrame) -> DataFrame:
-    """The rows each run wrote to the table: its merged rows with their times.
-
-    Together with the stored table these are every run's snapshot: the table
-    after run ``r`` is, per id, the version of the last run up to ``r`` that
-    brought it, else the stored row.  ``created_at`` is the stored one, else
-    the time of the id's first run; ``updated_at`` is the run's time.
-    """
-    first = merged.groupBy("listing_id").agg(F.min("run_id").alias("_first_run"))
-    s = stored.select("listing_id", F.col("created_at").alias("_stored_created"))
-    v = typed_listing(merged, extra=("run_id",)).join(first, "listing_id").join(s, "listing_id", "left")
-    return v.select(
-        "run_id", *STORE_COLUMNS[:-2],
-        F.coalesce(F.col("_stored_created"), run_time(F.col("_first_run"))).alias("created_at"),
-        run_time(F.col("run_id")).alias("updated_at"),
-    )
-
-
 def upsert_counts(stored: DataFrame, merged: DataFrame) -> DataFrame:
     """Per run: inserted (new) and updated (already present) id counts."""
     new = new_listings(merged, stored).select("run_id", "listing_id", F.lit(1).alias("is_new"))
@@ -142,67 +98,24 @@ def retention_prune(stored: DataFrame, as_of: str, months: int = 3) -> DataFrame
 
 # ------------------------------------------------- history with retention between runs
 
-_HISTORY_OUT = T.StructType([
-    T.StructField("listing_id", T.StringType()),
-    T.StructField("run_id", T.StringType()),
-    T.StructField("event", T.StringType()),
-    T.StructField("created_at", T.TimestampType()),
-])
 
+def _pruned_on(until: Column, months: int) -> Column:
+    """The first day on which retention removes a row dated ``until``: ``months`` before it lies after that date."""
+    day_after = F.date_add(until, 1)
+    day = F.add_months(day_after, months)
+    # In a shorter month the day is pulled back, and so would be the cutoff.
+    return F.when(F.dayofmonth(day) < F.dayofmonth(day_after), F.date_add(day, 1)).otherwise(day)
 
-def _run_start(run_id: str) -> datetime.datetime:
-    return datetime.datetime(int(run_id[:4]), int(run_id[4:6]), int(run_id[6:8]))
 
+def _run_days(runs: DataFrame) -> DataFrame:
+    """For each day between the first and the last run, the first run from that day on; one row per day."""
+    firsts = runs.groupBy(run_day("run_id").alias("day")).agg(F.min("run_id").alias("run_id"))
+    days = firsts.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    on_or_after = Window.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return days.join(firsts, "day", "left").select("day", F.first("run_id", ignorenulls=True).over(on_or_after).alias("first_run"))
 
-def _cutoff(run_id: str, months: int) -> datetime.date:
-    """The run day minus ``months`` calendar months, the day clamped to the month's end."""
-    d = _run_start(run_id).date()
-    y, m = divmod(d.year * 12 + (d.month - 1) - months, 12)
-    last = calendar.monthrange(y, m + 1)[1]
-    return datetime.date(y, m + 1, min(d.day, last))
 
-
-def replay_id(lid, rows, run_ids, cutoffs, index):
-    """Events of one id: ``rows`` are ``(run_id, auction_date, created_at)``, the
-    stored row first (``run_id`` None), then its appearances in run order.
-
-    After each appearance (or from the start for a stored row) the id lives
-    until the first run whose cutoff passes its date; cutoffs only grow, so that
-    run is found by bisection over the runs up to the next appearance.
-    """
-    events = []
-    alive, created, adate, data_run = False, None, None, None
-    k0 = 0
-    if rows and rows[0][0] is None:
-        _, adate, created = rows[0]
-        alive = True
-        rows = rows[1:]
-    segments = [(index[r], r, d) for r, d, _ in rows]
-    for n in range(len(segments) + 1):
-        stop = segments[n][0] if n < len(segments) else len(run_ids)
-        if alive:
-            eff = adate if adate is not None else (created.date() if created is not None else None)
-            if eff is not None:
-                k = bisect.bisect_right(cutoffs, eff, lo=k0)
-                if k < stop:
-                    events.append((lid, run_ids[k], "prune", created))
-                    alive = False
-        if n == len(segments):
-            break
-        k0, run, adate = segments[n]
-        if alive:
-            events.append((lid, run, "update", created))
-        else:
-            created = _run_start(run)
-            alive = True
-            events.append((lid, run, "insert", created))
-        data_run = run
-    if alive:
-        events.append((lid, data_run, "final", created))
-    return events
-
-
-def listing_history(stored: DataFrame, merged: DataFrame, runs: DataFrame, months: int = 3) -> DataFrame:
+def listing_history(stored: DataFrame, merged: DataFrame, runs: DataFrame, months: int | None = 3) -> DataFrame:
     """Events of every id over runs applied in order, each run upserting then pruning.
 
     Output rows ``(listing_id, run_id, event, created_at)`` with events ``insert``
@@ -211,45 +124,111 @@ def listing_history(stored: DataFrame, merged: DataFrame, runs: DataFrame, month
     the last run; ``run_id`` is the run whose data it holds, NULL for untouched
     stored rows).
 
-    The rows are shuffled by id and sorted within partitions, and one pass over
-    each partition replays every id in turn; an id's rows are at most one per
-    run plus its stored row.  The run list (one value per run day) is sent to
-    the tasks with the function.
+    Each id's appearances, at most one per run, are folded in order.  Whether the
+    id was still stored when a run brought it again follows from the cutoff of
+    the run before, because cutoffs only grow; the run that removed it is looked
+    up by date afterwards.  The lists of runs and days hold one row per run or day
+    and are sent to all tasks.
     """
-    run_ids = sorted(r[0] for r in runs.select("run_id").distinct().collect())
-    cutoffs = [_cutoff(r, months) for r in run_ids]
-    index = {r: k for k, r in enumerate(run_ids)}
-
-    def to_py(v):
-        if v is None or (isinstance(v, float) and v != v) or v is pd.NaT:
-            return None
-        return v.to_pydatetime() if isinstance(v, pd.Timestamp) else v
-
-    def replay(batches):
-        carry_id, carry = None, []
-        for pdf in batches:
-            out = []
-            ids = pdf["listing_id"].tolist()
-            rr = pdf["run_id"].tolist()
-            dd = [to_py(v) for v in pdf["auction_date"].tolist()]
-            cc = [to_py(v) for v in pdf["created_at"].astype(object).tolist()]
-            for lid, r, d, c in zip(ids, rr, dd, cc):
-                if lid != carry_id:
-                    if carry:
-                        out.extend(replay_id(carry_id, carry, run_ids, cutoffs, index))
-                    carry_id, carry = lid, []
-                carry.append((r if isinstance(r, str) else None, d, c))
-            if out:
-                yield pd.DataFrame(out, columns=["listing_id", "run_id", "event", "created_at"])
-        if carry:
-            yield pd.DataFrame(replay_id(carry_id, carry, run_ids, cutoffs, index),
-                               columns=["listing_id", "run_id", "event", "created_at"])
-
-    hist_in = (stored.select("listing_id", F.lit(None).cast("string").alias("run_id"),
-                             "auction_date", "created_at")
-               .unionByName(merged.select("listing_id", "run_id", "auction_date",
-                                          F.lit(None).cast("timestamp").alias("created_at"))))
-    ordered = (hist_in.filter(F.col("listing_id").isNotNull())
-               .repartition("listing_id")
-               .sortWithinPartitions("listing_id", F.col("run_id").asc_nulls_first()))
-    return ordered.mapInPandas(replay, _HISTORY_OUT)
+    runs = runs.select("run_id").distinct()
+    cutoff = F.add_months(run_day("run_id"), -months)
+    before = runs.select("run_id", F.lag(cutoff).over(Window.orderBy("run_id")).alias("cutoff"))
+    seen = (merged.select("listing_id", "run_id", "auction_date").filter(F.col("listing_id").isNotNull())
+            .join(F.broadcast(before), "run_id").groupBy("listing_id")
+            .agg(F.array_sort(F.collect_list(F.struct("run_id", "auction_date", "cutoff"))).alias("seen")))
+    ids = (stored.select("listing_id", "auction_date", "created_at", F.lit(True).alias("alive"))
+           .filter(F.col("listing_id").isNotNull()).join(seen, "listing_id", "full_outer"))
+
+    def event(run_id, name, created, until=None) -> Column:
+        return F.struct(run_id.cast("string").alias("run_id"), name.alias("event"), created.cast("timestamp").alias("created_at"),
+                        (F.lit(None) if until is None else until).cast("date").alias("until"))
+
+    def state(run_id, created, until, alive, events) -> Column:
+        return F.struct(run_id.cast("string").alias("run_id"), created.cast("timestamp").alias("created_at"),
+                        F.coalesce(until, F.to_date(created)).alias("until"), alive.alias("alive"), events.alias("events"))
+
+    def closed(s: Column, cutoff: Column) -> tuple[Column, Column]:
+        """Whether ``s`` outlives ``cutoff``, and its events with its end if it does not."""
+        gone = s["alive"] & F.coalesce(s["until"] < cutoff, F.lit(False))
+        end = F.array(event(s["run_id"], F.lit("prune"), s["created_at"], s["until"]))
+        return s["alive"] & ~gone, F.when(gone, F.concat(s["events"], end)).otherwise(s["events"])
+
+    def bring(s: Column, row: Column) -> Column:
+        stays, events = closed(s, row["cutoff"])
+        created = F.when(stays, s["created_at"]).otherwise(run_time(row["run_id"]))
+        name = F.when(stays, F.lit("update")).otherwise(F.lit("insert"))
+        return state(row["run_id"], created, row["auction_date"], F.lit(True),
+                     F.concat(events, F.array(event(row["run_id"], name, created))))
+
+    none = F.array().cast("array<struct<run_id:string,event:string,created_at:timestamp,until:date>>")
+    start = state(F.lit(None), F.col("created_at"), F.col("auction_date"), F.coalesce("alive", F.lit(False)), none)
+    folded = ids.select("listing_id", F.aggregate(
+        F.coalesce("seen", F.array().cast(seen.schema["seen"].dataType)), start, bring).alias("s"))
+    last = F.broadcast(runs.agg(F.max(cutoff).alias("last")))
+    stays, events = closed(F.col("s"), F.col("last"))
+    final = F.array(event(F.col("s.run_id"), F.lit("final"), F.col("s.created_at")))
+    history = folded.join(last).select(
+        "listing_id", F.inline(F.when(stays, F.concat(events, final)).otherwise(events)))
+    days = F.broadcast(_run_days(runs))
+    first_day = F.broadcast(runs.agg(F.min(run_day("run_id")).alias("first_day")))
+    pruned_on = F.when(F.col("event") == "prune", F.greatest(_pruned_on(F.col("until"), months or 0), F.col("first_day")))
+    return (history.join(first_day).withColumn("day", pruned_on).join(days, "day", "left")
+            .select("listing_id", F.greatest("run_id", "first_run").alias("run_id"), "event", "created_at"))
+
+
+# ------------------------------------------------- versions of the table
+
+
+def run_versions(merged: DataFrame, history: DataFrame) -> DataFrame:
+    """What each run did to the table: the rows it wrote, and with ``deleted`` the ids that it pruned.
+
+    Together with the stored table these give every run's table (see
+    ``table_after``), and take no more room than the runs' own listings.
+    """
+    written = history.filter(F.col("event").isin("insert", "update")).select("run_id", "listing_id", "created_at")
+    rows = typed_listing(merged, extra=("run_id",)).join(written, ["run_id", "listing_id"])
+    wrote = rows.select("run_id", *STORE_COLUMNS[:-1], run_time("run_id").alias("updated_at"), F.lit(False).alias("deleted"))
+    pruned = history.filter(F.col("event") == "prune").select("run_id", "listing_id", F.lit(True).alias("deleted"))
+    return wrote.unionByName(pruned, allowMissingColumns=True)
+
+
+def table_after(stored: DataFrame, versions: DataFrame, run_id: str | None = None) -> DataFrame:
+    """The table after ``run_id`` (or after all runs), from the table before the first run and the versions since.
+
+    An id has its last version up to that run, unless that is its removal; ids
+    without one are as they were.  A run that does not exist stands for the last
+    one before it.
+    """
+    upto = versions if run_id is None else versions.filter(F.col("run_id") <= run_id)
+    fields = [c for c in STORE_COLUMNS if c != "listing_id"]
+    # A run prunes after it has written.
+    last = upto.groupBy("listing_id").agg(F.max_by(F.struct(*fields, "deleted"), F.struct("run_id", "deleted")).alias("v"))
+    untouched = listings_conform(stored).join(last.select("listing_id"), "listing_id", "left_anti")
+    return untouched.unionByName(listings_conform(last.filter(~F.col("v.deleted")).select("listing_id", "v.*")))
+
+
+# ------------------------------------------------- changes of known listings
+
+# What a listing's earlier state is compared and judged by.
+COMPARED = ["min_bid_price", "bid_round", "discount_rate", "appraisal_price", "property_type", "region", "address"]
+
+
+def listing_changes(merged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``merged`` whose price or round differs from what was known of the id before.
+
+    Known before is the id's row in the latest earlier run that has it, else its
+    stored row; ids seen for the first time give nothing.  Adds ``before``, that
+    earlier row's ``run_id`` (NULL for the stored one) and ``COMPARED`` columns.
+    Both sides are shuffled by id once.
+    """
+    earlier = F.lag(F.struct("run_id", *COMPARED)).over(Window.partitionBy("listing_id").orderBy("run_id"))
+    known = stored.select("listing_id", F.struct(F.lit(None).cast("string").alias("run_id"), *COMPARED).alias("_stored"))
+    rows = merged.withColumn("_earlier", earlier).join(known, "listing_id", "left")
+    rows = rows.withColumn("before", F.coalesce("_earlier", "_stored")).drop("_earlier", "_stored")
+    same = F.col("min_bid_price").eqNullSafe(F.col("before.min_bid_price")) & F.col("bid_round").eqNullSafe(F.col("before.bid_round"))
+    return rows.filter(F.col("before").isNotNull() & ~same)
+
+
+def change_percent(old: Column, new: Column) -> Column:
+    """The change from ``old`` to ``new`` in percent; NULL without both or if ``old`` is not positive."""
+    return F.when(old > 0, (new / old - 1) * 100)

@@ -48,12 +48,12 @@ class RunBatch:
 
     def __init__(self, spark: SparkSession, root: str, *, alert_rule_id: int = 1,
                  movable_rule_id: int = 1, retain_months: int = 3, materialize: bool = True,
-                 runs: DataFrame | None = None, state: DataFrame | None = None, skip_failed_runs: bool = False):
+                 runs: DataFrame | None = None, state: DataFrame | None = None, known: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.land = Landing(spark, root, runs)
         self.state = state
-        self.skip_failed_runs = skip_failed_runs
+        self.known = known
         self.alert_rule_id = alert_rule_id
         self.movable_rule_id = movable_rule_id
         self.retain_months = retain_months
@@ -74,12 +74,12 @@ class RunBatch:
 
     # ------------------------------------------------------------ court
     @cached_property
-    def court_scan(self) -> DataFrame:
-        return SC.court_page_scan(self.land.court_pages)
+    def court_usable(self) -> DataFrame:
+        return SC.usable_pages(self.land.court_pages)
 
     @cached_property
-    def court_scan_codes(self) -> DataFrame:
-        return SC.court_page_scan(self.land.court_pages, keep_codes=True)
+    def court_scan(self) -> DataFrame:
+        return SC.court_page_scan(self.court_usable)
 
     @cached_property
     def court_rows(self) -> DataFrame:
@@ -158,20 +158,9 @@ class RunBatch:
     def union(self) -> DataFrame:
         return M.union_sources(self.court_rows, self.notice_rows, self.movable_rows)
 
-    @cached_property
-    def failed_runs(self) -> DataFrame:
-        """Runs whose court pages, or whose board pages, all failed to fetch."""
-        def all_failed(df: DataFrame) -> DataFrame:
-            return (df.groupBy("run_id").agg(F.count_if(F.col("error").isNull()).alias("ok"))
-                    .filter(F.col("ok") == 0).select("run_id"))
-        return all_failed(self.land.court_pages).unionByName(all_failed(self.land.board_pages)).distinct()
-
     @cached_property
     def merged(self) -> DataFrame:
-        m = M.merge_listings(self.union)
-        if self.skip_failed_runs:
-            m = m.join(F.broadcast(self.failed_runs), "run_id", "left_anti")
-        return self.keep(m)
+        return self.keep(M.merge_listings(self.union))
 
     @cached_property
     def stored(self) -> DataFrame:
@@ -180,7 +169,8 @@ class RunBatch:
 
     @cached_property
     def new(self) -> DataFrame:
-        return ST.new_listings(self.merged, self.stored)
+        """Ids that neither ``known`` (ids stored or seen earlier; the stored ones if not given) nor an earlier run has."""
+        return ST.new_listings(self.merged, self.known if self.known is not None else self.stored)
 
     @cached_property
     def alert_matches(self) -> DataFrame:
@@ -218,7 +208,7 @@ class RunBatch:
         """One row per run and search; kept because run totals and the report both read it,
         and computing it parses every court page."""
         L = self.land
-        return self.keep(R.search_summaries(L.court_pages, self.court_scan, L.court_profiles, L.board_pages,
+        return self.keep(R.search_summaries(L.court_pages, self.court_usable, L.court_profiles, L.board_pages,
                                             self.board, L.board_profiles, L.movable_pages, self.movable_json))
 
     # ------------------------------------------------------------ lots and market
@@ -286,20 +276,16 @@ class RunBatch:
     def item_preview(self) -> DataFrame:
         return MK.item_preview(self.top_items, self.market_decisions)
 
-    @cached_property
-    def notice_workbooks(self) -> DataFrame:
-        """Each detail page's first workbook joined to that workbook's fetch in the same run."""
-        wb = (self.land.workbooks.groupBy("run_id", "attachment_url")
-              .agg(F.max_by(F.col("fetch_id"), F.struct("fetched_at", "fetch_id")).alias("workbook_fetch_id")))
-        fw = self.first_workbook.join(self.details.select("fetch_id", "fetched_at"), "fetch_id")
-        return fw.join(wb, (fw["run_id"] == wb["run_id"]) & (fw["url"] == wb["attachment_url"]), "left") \
-                 .drop(wb["run_id"]).drop("attachment_url")
-
     @cached_property
     def market_discount(self) -> DataFrame:
-        d = self.market_decisions.filter(F.col("market_compare").isNotNull())
-        j = self.notice_workbooks.join(d, F.col("workbook_fetch_id") == d["fetch_id"]).drop(d["fetch_id"])
-        best = j.groupBy("detail_url").agg(F.max_by(F.col("market_compare"), F.struct("fetched_at", "fetch_id")).alias("c"))
+        """The comparison of each notice's first workbook; of a page fetched again, the last fetch that has one."""
+        pages = (self.first_workbook.join(self.details.select("fetch_id", "fetched_at"), "fetch_id")
+                 .select("run_id", F.col("fetch_id").alias("listing_id"), "detail_url", "fetched_at", F.col("url").alias("workbook_url")))
+        found = EN.nearest_workbook(pages, EN.latest_workbook_fetch(self.land.workbooks))
+        compared = self.market_decisions.filter(F.col("market_compare").isNotNull()).select(
+            F.col("fetch_id").alias("workbook_fetch_id"), "market_compare")
+        best = found.join(compared, "workbook_fetch_id").groupBy("detail_url").agg(
+            F.max_by(F.col("market_compare"), F.struct("fetched_at", F.col("listing_id"))).alias("c"))
         return best.select("detail_url", "c.*")
 
     # ------------------------------------------------------------ enrichment
@@ -384,12 +370,25 @@ class RunBatch:
 
     @cached_property
     def profile_match(self) -> DataFrame:
-        return QA.profile_match(QA.court_records(self.court_scan_codes), self.land.court_profiles)
+        return QA.profile_match(QA.court_records(self.court_scan), self.land.court_profiles)
+
+    # ------------------------------------------------------------ history and run totals
+    @cached_property
+    def changes(self) -> DataFrame:
+        return ST.listing_changes(self.merged, self.stored)
+
+    @cached_property
+    def price_drops(self) -> DataFrame:
+        return A.price_drop_alerts(self.changes, self.land.alert_rules)
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        """What each run wrote to and removed from the table, enriched notices included."""
+        return ST.run_versions(self.merged_enriched, self.history)
 
-    # ------------------------------------------------------------ run totals
     @cached_property
     def history(self) -> DataFrame:
-        return ST.listing_history(self.stored, self.merged, self.run_ids, self.retain_months)
+        return self.keep(ST.listing_history(self.stored, self.merged, self.run_ids, self.retain_months))
 
     @cached_property
     def run_totals(self) -> DataFrame:
@@ -405,10 +404,3 @@ class RunBatch:
     def table(self, name: str) -> DataFrame:
         return getattr(self.land, name)
 
-
-def stored_listings(batch: RunBatch) -> DataFrame:
-    return ST.listings_conform(batch.land.listings)
-
-
-def select_cols(df: DataFrame, cols) -> DataFrame:
-    return df.select(*[F.col(c) for c in cols])

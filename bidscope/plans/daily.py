@@ -4,15 +4,16 @@ pruned, reported and routed to the outbox, with all outputs written.
 ``run_days`` processes a set of runs in ``run_id`` order over a starting
 listings table.  It is declarative across the runs it is given: an id is new
 in the first run that brings it, its data comes from the last such run, and
-retention between runs is replayed per id (``state.listing_history``).  The
-batch backfill calls it once over all runs; the incremental job calls it once
-per micro-batch of newly landed runs with the previous snapshot as state.
+retention between runs is followed per id (``state.listing_history``).  A run
+whose pages all failed brings nothing, but still prunes.  The batch backfill calls
+it once over all runs; the incremental job calls it once per micro-batch with
+the table as it was before.
 
 Outputs under the store folder:
 
 - ``quarantine/table_name=T/run_id=R``: unusable payloads with a reason;
-- ``listings_versions/run_id=R``: the rows run R inserted or overwrote;
-- ``snapshots/run_id=R``: the listings table after the last run R of a call;
+- ``listings_versions/run_id=R``: the rows that run R inserted, overwrote or pruned, from which
+  ``state.table_after`` rebuilds the table as it stood after any run;
 - ``outbox/run_id=R``: messages routed to channels;
 - ``report/run_id=R``: report lines, and ``report_sections/<name>`` tables;
 - ``run_totals/run_id=R``: headline counts.
@@ -27,33 +28,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.operators import reports as R
-from bidscope.operators import state as ST
 from bidscope.plans import store as SO
 from bidscope.plans.batch import RunBatch
+from bidscope.sources.landing import PAYLOAD_COLUMN
 
 
-def final_table(b: RunBatch) -> DataFrame:
-    """The listings table after the batch's runs, each run upserting then pruning.
+def run_days(spark: SparkSession, root: str, out: str, *, runs: DataFrame | None = None,
+             state: DataFrame | None = None, known: DataFrame | None = None, alert_rule_id: int = 1,
+             movable_rule_id: int = 1, retain_months: int = 3) -> DataFrame:
+    """Process runs and write every output under ``out``; returns their run totals.
 
-    Data columns come from the last run that brings an id (enriched notices
-    included); ids retention removed and no later run brought back are gone.
-    ``created_at`` is the time the id (last) entered the table.
+    ``state`` is the table before the first of ``runs`` and ``known`` the ids stored or
+    seen before it; without them the stored listings count.
     """
-    upserted = ST.upsert_all_runs(b.stored, b.merged_enriched)
-    alive = (b.history.filter(F.col("event") == "final")
-             .select("listing_id", F.col("created_at").alias("_created")))
-    t = upserted.join(alive, "listing_id", "inner")
-    return ST.listings_conform(t.withColumn("created_at", F.coalesce(F.col("_created"), F.col("created_at"))))
-
-
-def run_days(spark: SparkSession, root: str, out: str, *, runs: DataFrame | None = None,
-             state: DataFrame | None = None, alert_rule_id: int = 1, movable_rule_id: int = 1,
-             retain_months: int = 3) -> DataFrame:
-    """Process runs and write every output under ``out``; returns their run totals."""
     b = RunBatch(spark, root, alert_rule_id=alert_rule_id, movable_rule_id=movable_rule_id,
-                 retain_months=retain_months, runs=runs, state=state, skip_failed_runs=True)
-    SO.write_table(b.quarantine, SO.table_path(out, "quarantine"), ("table_name", "run_id"))
-    SO.write_table(ST.run_versions(b.stored, b.merged_enriched), SO.table_path(out, "listings_versions"), ("run_id",))
+                 retain_months=retain_months, runs=runs, state=state, known=known)
+    done = b.run_ids
+    checked = done.select("run_id", F.explode(F.array(*map(F.lit, PAYLOAD_COLUMN))).alias("table_name"))
+    SO.write_table(b.quarantine, SO.table_path(out, "quarantine"), ("table_name", "run_id"), checked)
+    SO.write_table(b.versions, SO.table_path(out, "listings_versions"), ("run_id",), done)
 
     totals_path = SO.table_path(out, "run_totals")
     SO.write_table(b.run_totals, totals_path, ("run_id",))
@@ -69,16 +62,12 @@ def run_days(spark: SparkSession, root: str, out: str, *, runs: DataFrame | None
         "first_fetched": R.first_fetched(b.merged).drop("raw_json"),
     }
     for name, df in sections.items():
-        SO.write_table(df, SO.table_path(out, "report_sections", name), ("run_id",))
+        SO.write_table(df, SO.table_path(out, "report_sections", name), ("run_id",), done)
     sec = {n: SO.read_back(spark, SO.table_path(out, "report_sections", n)).join(
         F.broadcast(b.run_ids), "run_id", "left_semi") for n in sections}
     lines = R.report_lines(totals, sec["search_summaries"], sec["notice_digest"], sec["alert_matches"],
                            b.merged, out)
-    SO.write_table(lines, SO.table_path(out, "report"), ("run_id",))
-    SO.write_table(b.outbox, SO.table_path(out, "outbox"), ("run_id",))
-
-    last = (runs if runs is not None else b.run_ids).agg(F.max("run_id").alias("m")).first()["m"]
-    if last is not None:
-        SO.write_table(final_table(b), SO.table_path(out, "snapshots", f"run_id={last}"))
+    SO.write_table(lines, SO.table_path(out, "report"), ("run_id",), done)
+    SO.write_table(b.outbox, SO.table_path(out, "outbox"), ("run_id",), done)
     return totals.select("run_id", "total", "pages", "merged", "new_rows", "alerts", "notices", "movables",
                          "stored", "pruned")

@@ -18,15 +18,20 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 STORE_NAME = "bidscope"
 # Version of the written tables' layout; a new layout gets a new folder instead
 # of meeting tables written by an older one.
-LAYOUT = "layout-2"
+LAYOUT = "layout-3"
+# Columns that tables are partitioned by.
+PARTITION_KEYS = ("table_name", "run_id")
 
 # Schemas of the tables this process has written: a partitioned table without
 # rows has no file from which a reader could infer one.
@@ -65,12 +70,17 @@ def table_path(store: str, name: str, *parts: str) -> str:
     return os.path.join(store, name, *parts)
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), runs: DataFrame | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what was there.
 
     With ``partition_by`` only the partitions present in ``df`` are replaced
     (dynamic partition overwrite), so re-writing one run leaves other runs alone.
+    ``runs`` holds the partition keys of everything done again: a partition that
+    has no rows any more gets a row without values instead, which ``read_back``
+    leaves out.
     """
+    if runs is not None:
+        df = df.unionByName(runs.select(*partition_by).distinct(), allowMissingColumns=True)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
@@ -81,7 +91,9 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     schema = schema or _written.get(path)
     r = spark.read if schema is None else spark.read.schema(schema)
-    return r.parquet(path)
+    df = r.parquet(path)
+    values = [F.col(f"`{c}`").isNotNull() for c in df.columns if c not in PARTITION_KEYS]
+    return df.filter(reduce(or_, values)) if "run_id" in df.columns and values else df
 
 
 def try_read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

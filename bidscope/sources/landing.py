@@ -70,6 +70,9 @@ SCHEMAS = {
         ("rule_id", I), ("max_items", I), ("json_presets", T.ArrayType(S)),
         ("keywords", T.ArrayType(S)), ("exclude_keywords", T.ArrayType(S)),
         ("include_categories", T.ArrayType(S)), ("exclude_categories", T.ArrayType(S))),
+    "deliveries": _schema(
+        ("delivery_id", L), ("run_id", S), ("feed", S), ("rule_id", I), ("listing_id", S),
+        ("attempted_at", TS), ("delivered", B), ("error", S)),
 }
 
 # Landing tables whose rows carry a payload, and the payload column of each.

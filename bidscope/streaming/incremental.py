@@ -1,98 +1,96 @@
 """Incremental processing of landed runs with Structured Streaming.
 
-A run is only processed once all of it has landed, and the runs of one day
-must be processed together (merging, caps and enrichment look at the whole
-run).  So the stream is not over payload rows but over a run manifest: one
-small file per finished run id under ``<store>/manifest``.  Each micro-batch
-takes the next runs from the manifest, in order, and ``foreachBatch`` runs the
-daily job over exactly those runs, starting from the snapshot the previous
-batch wrote.
-
-Exactly-once output follows from two things: the stream's checkpoint records
-which manifest files were consumed, and every output of a batch is written by
-run partition with dynamic overwrite, so a batch replayed after a crash
-rewrites the same partitions instead of appending twice.
+Merging, caps and retention look at whole runs in order, so the stream is not
+over payload rows but over a manifest: each of its files names the next few
+runs that landed something new.  ``foreachBatch`` runs the daily job over them,
+starting from the table as it stood before the first of them.
+
+Pages may land days late.  Their run is then named again, and it and all later
+runs are done again from the table before it, so the outcome is the same as if
+every page had been there in time, whatever the order and size of the batches.
+
+A restart resumes from the stream's checkpoint.  Every output is written by run
+and replaces that run's rows, so a batch that is repeated adds nothing twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from bidscope.operators import state as ST
 from bidscope.plans import store as SO
 from bidscope.plans.daily import run_days
 from bidscope.sources.landing import PAYLOAD_COLUMN, read_table
 
-MANIFEST_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("run_day", T.StringType())])
-INDEX_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("batch_id", T.LongType())])
+MANIFEST = "run_id string, landed long"
 
 
-def publish_manifest(spark: SparkSession, root: str, out: str) -> None:
-    """Write one manifest file per landed run id that has none yet.
+def publish_manifest(spark: SparkSession, root: str, out: str, runs_per_batch: int) -> None:
+    """Name the runs with rows that no manifest file counts yet, in order, ``runs_per_batch`` to a file.
 
-    Run ids come from every landing table; a run already in the manifest is
-    not written again, so a manifest file appears exactly once per run.
+    The files are written one after another, because the stream takes them by age.
     """
-    runs = None
+    landed = None
     for name in PAYLOAD_COLUMN:
-        r = read_table(spark, root, name).select("run_id")
-        runs = r if runs is None else runs.unionByName(r)
-    runs = runs.filter(F.col("run_id").isNotNull()).distinct()
+        r = read_table(spark, root, name).groupBy("run_id").agg(F.count("*").alias("landed"))
+        landed = r if landed is None else landed.unionByName(r)
+    landed = landed.filter(F.col("run_id").isNotNull()).groupBy("run_id").agg(F.sum("landed").alias("landed"))
     path = SO.table_path(out, "manifest")
-    have = SO.try_read(spark, path, MANIFEST_SCHEMA)
+    have = SO.try_read(spark, path, MANIFEST)
     if have is not None:
-        runs = runs.join(have.select("run_id"), "run_id", "left_anti")
-    (runs.withColumn("run_day", F.col("run_id")).repartition("run_day")
-     .write.mode("append").partitionBy("run_day").parquet(path))
+        counted = have.groupBy("run_id").agg(F.max("landed").alias("counted"))
+        landed = landed.join(counted, "run_id", "left").filter(F.coalesce(F.col("landed") > F.col("counted"), F.lit(True)))
+    # One row per run that landed something.
+    fresh = sorted(tuple(r) for r in landed.select("run_id", "landed").collect())
+    for at in range(0, len(fresh), runs_per_batch):
+        spark.createDataFrame(fresh[at:at + runs_per_batch], MANIFEST).coalesce(1).write.mode("append").parquet(path)
 
 
-def latest_snapshot(spark: SparkSession, out: str, before_batch: int | None = None) -> DataFrame | None:
-    """The listings snapshot of the last finished batch (before ``before_batch`` if given).
+def _versions(spark: SparkSession, out: str) -> DataFrame | None:
+    return SO.try_read(spark, SO.table_path(out, "listings_versions"))
 
-    A batch replayed after a crash may already have indexed its own snapshot;
-    reading only earlier batches' snapshots gives it the state it started from.
-    """
-    index = SO.try_read(spark, SO.table_path(out, "snapshot_index"), INDEX_SCHEMA)
-    if index is None:
-        return None
-    if before_batch is not None:
-        index = index.filter(F.col("batch_id") < before_batch)
-    last = index.agg(F.max_by("run_id", F.struct("batch_id", "run_id")).alias("m")).first()["m"]
-    if last is None:
-        return None
-    return SO.read_back(spark, SO.table_path(out, "snapshots", f"run_id={last}"))
+
+def current_listings(spark: SparkSession, root: str, out: str, run_id: str | None = None) -> DataFrame:
+    """The listings table after ``run_id``, or after all processed runs."""
+    stored, versions = read_table(spark, root, "listings"), _versions(spark, out)
+    return stored if versions is None else ST.table_after(stored, versions, run_id)
 
 
 def incremental_run(spark: SparkSession, root: str, out: str, *, runs_per_batch: int = 100,
                     alert_rule_id: int = 1, movable_rule_id: int = 1, retain_months: int = 3) -> DataFrame:
-    """Process every landed run not yet processed; returns the current listings table.
+    """Process every run that has landed anything new; returns the current listings table.
 
     The stream runs with ``availableNow``, so it processes what has landed and
-    stops; run it again (or on a schedule) as new runs land.  A restart resumes
+    stops; run it again (or on a schedule) as new pages land.  A restart resumes
     from the checkpoint under ``<out>/_checkpoints/runs``.
     """
-    publish_manifest(spark, root, out)
+    publish_manifest(spark, root, out, runs_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        runs = batch.select("run_id").distinct()
-        if runs.isEmpty():
+        first = batch.agg(F.min("run_id").alias("first")).first()["first"]
+        if first is None:
             return
-        state = latest_snapshot(spark, out, before_batch=batch_id)
-        run_days(spark, root, out, runs=runs, state=state, alert_rule_id=alert_rule_id,
-                 movable_rule_id=movable_rule_id, retain_months=retain_months)
-        last = runs.agg(F.max("run_id").alias("run_id")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        last.write.mode("append").parquet(SO.table_path(out, "snapshot_index"))
-
-    query = (spark.readStream.schema(MANIFEST_SCHEMA)
-             .option("maxFilesPerTrigger", runs_per_batch)
+        SO.shared_dir(spark)
+        runs, state, known = batch.select("run_id"), None, None
+        versions = _versions(spark, out)
+        if versions is not None:
+            done = SO.read_back(spark, SO.table_path(out, "run_totals"))
+            runs = runs.union(done.filter(F.col("run_id") >= first).select("run_id"))
+            # Written out, because the runs' own versions are about to be replaced.
+            before = versions.filter(F.col("run_id") < first)
+            stored = read_table(spark, root, "listings")
+            state = ST.table_after(stored, before).checkpoint()
+            known = stored.select("listing_id").union(before.select("listing_id")).distinct().checkpoint()
+        run_days(spark, root, out, runs=runs.distinct().checkpoint(), state=state, known=known,
+                 alert_rule_id=alert_rule_id, movable_rule_id=movable_rule_id, retain_months=retain_months)
+
+    query = (spark.readStream.schema(MANIFEST)
+             .option("maxFilesPerTrigger", 1)
              .parquet(SO.table_path(out, "manifest"))
              .writeStream.foreachBatch(process)
              .option("checkpointLocation", SO.table_path(out, "_checkpoints", "runs"))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    snap = latest_snapshot(spark, out)
-    if snap is None:
-        return read_table(spark, root, "listings")
-    return snap
+    return current_listings(spark, root, out)

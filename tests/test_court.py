@@ -7,7 +7,7 @@ from bidscope import jobs
 from bidscope.operators import normalize as N
 from bidscope.operators import state as ST
 from bidscope.operators.merge import merge_listings, union_sources
-from bidscope.sources.court import court_page_scan
+from bidscope.sources.court import court_page_scan, usable_pages
 from tests.helpers import same_rows
 
 
@@ -19,7 +19,7 @@ def _scan(spark, recs):
         [(1, "20260301-c00", "p", 1, 1, body, None), (2, "20260301-c00", "p", 1, 2, "{broken", None),
          (3, "20260301-c00", "p", 1, 3, None, "HTTP 502"), (4, "20260301-c00", "p", 1, 4, '{"x": 1}', None)],
         "fetch_id long, run_id string, search_name string, profile_no int, page_no int, body string, error string")
-    return court_page_scan(pages.withColumn("fetched_at", F.current_timestamp()))
+    return court_page_scan(usable_pages(pages.withColumn("fetched_at", F.current_timestamp())))
 
 
 def test_scoring_edge_cases(spark):
@@ -77,7 +77,7 @@ def test_upsert_overwrites_with_nulls_and_keeps_created(spark, sf0001):
     stored = b.stored.limit(1)
     one = stored.first()
     batch = N.typed_listing(stored.withColumn("min_bid_price", F.lit(None).cast("bigint")))
-    out = ST.upsert_snapshot(stored, batch, "20260401-c00").first()
+    out = ST.upsert_all_runs(stored, batch.withColumn("run_id", F.lit("20260401-c00"))).first()
     assert out.min_bid_price is None and out.created_at == one.created_at
     assert out.updated_at == dt.datetime(2026, 4, 1)
 
@@ -98,7 +98,7 @@ def test_flagship_rows(spark, sf001):
     rows = jobs.flagship_seoul_alerts(spark, sf001).collect()
     assert rows
     for r in rows:
-        assert "서울" in r.region and r.property_type in ("아파트", "다세대") or "아파트" in r.property_type or "다세대" in r.property_type
+        assert "서울" in r.region and ("아파트" in r.property_type or "다세대" in r.property_type)
         assert r.appraisal_price <= 500000000 and r.discount_rate >= 30
 
 

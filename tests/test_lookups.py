@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from bidscope.functions import columns as C
 from bidscope.operators import market as MK
 from bidscope.operators import reports as R
-from bidscope.sources.court import court_page_scan
+from bidscope.sources.court import court_page_scan, usable_pages
 from bidscope.sources.landing import SCHEMAS
 
 AT = dt.datetime(2026, 1, 1)
@@ -24,7 +24,7 @@ def test_court_scan_and_json_rule_agree(spark):
     good = '{"data":{"dlt_srchResult":[{"docid":"%s","docid":"x"}]}}'
     bodies = [good % "a", good % "b" + " tail", (good % "c").replace('"', "'")]
     pages = spark.createDataFrame([(i, "r", "s", 1, i, AT, b, None) for i, b in enumerate(bodies)], SCHEMAS["court_pages"])
-    assert [(r.fetch_id, r.docid) for r in court_page_scan(pages).collect()] == [(0, "x")]
+    assert [(r.fetch_id, r.docid) for r in court_page_scan(usable_pages(pages)).collect()] == [(0, "x")]
 
 
 def test_price_band_in_any_key_order(spark):
@@ -64,7 +64,7 @@ def test_movable_presets_are_summed_up_each(spark):
     pages = spark.createDataFrame([("r", "ocl", 3, None), ("r", "ocl", 4, "late"), ("r", "other", 6, "second"), ("r", "other", 5, "first"),
                                    ("r", "machine", 7, None)], "run_id string, preset string, fetch_id long, error string")
     found = spark.createDataFrame([("r", "ocl"), ("r", "ocl")], "run_id string, preset string")
-    scan = court_page_scan(empty("court_pages"))
+    scan = court_page_scan(usable_pages(empty("court_pages")))
     board = spark.createDataFrame([], "run_id string, search_name string, profile_no int")
     profiles = spark.createDataFrame([], "profile_no int, region_label string, page_size int, office_name string")
     got = R.search_summaries(empty("court_pages"), scan, profiles, empty("board_pages"), board, profiles, pages, found)

@@ -1,15 +1,18 @@
 """Landing quarantine, profile matching, retention history and idempotent
 per-run writes, on small rows built here and compared with plain Python."""
 
+import calendar
 import datetime as dt
 import itertools
 import json
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from bidscope.operators import quality as QA
+from bidscope.operators.normalize import LISTING_COLUMNS
 from bidscope.operators import state as ST
 from bidscope.plans import store as SO
 from bidscope.sources.landing import SCHEMAS
@@ -90,6 +93,61 @@ def test_history_prunes_between_runs(spark):
     ])
 
 
+def months_before(day, months):
+    y, m = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return dt.date(y, m + 1, min(day.day, calendar.monthrange(y, m + 1)[1]))
+
+
+def test_table_after_every_run_equals_replay(spark):
+    """Random listings over runs at month ends, each run upserting then pruning, replayed one by one."""
+    rng = random.Random(4)
+    run_ids = sorted({f"{dt.date(2025, 11, 27) + dt.timedelta(rng.randrange(200)):%Y%m%d}-c0{rng.randrange(2)}" for _ in range(40)})
+    some_day = lambda: None if rng.random() < 0.4 else dt.date(2025, 8, 25) + dt.timedelta(rng.randrange(200))
+    table = {f"s{i}": (some_day(), None if i == 0 else dt.datetime(2025, 9, 1) + dt.timedelta(rng.randrange(100)), i, None)
+             for i in range(60)}
+    stored = spark.createDataFrame([(k, *v[:3]) for k, v in table.items()],
+                                   "listing_id string, auction_date date, created_at timestamp, min_bid_price long")
+    rows = [(r, f"{rng.choice('sn')}{rng.randrange(60)}", some_day(), n) for n, r in enumerate(run_ids) for _ in range(12)]
+    rows = list({r[:2]: r for r in rows}.values())
+    merged = spark.createDataFrame(rows, "run_id string, listing_id string, auction_date date, min_bid_price long")
+    for c in LISTING_COLUMNS:
+        if c not in merged.columns:
+            merged = merged.withColumn(c, F.lit(None))
+    history = ST.listing_history(stored, merged, merged.select("run_id"))
+    versions = ST.run_versions(merged, history).cache()
+    removed = 0
+    for run in ["20200101-c00", *run_ids, "20300101-c00"]:
+        if run in run_ids:
+            day = dt.datetime.strptime(run[:8], "%Y%m%d")
+            for r, i, d, p in rows:
+                if r == run:
+                    table[i] = (d, table[i][1] if i in table else day, p, day)
+            old = {i for i, (d, created, *_) in table.items()
+                   if (d or created) and (d or created.date()) < months_before(day.date(), 3)}
+            removed += len(old)
+            table = {i: v for i, v in table.items() if i not in old}
+        if run[-1] == "0" or run == run_ids[-1]:
+            got = {r.listing_id: (r.auction_date, r.created_at, r.min_bid_price, r.updated_at)
+                   for r in ST.table_after(stored, versions, run).collect()}
+            assert got == table, run
+    assert removed > 50 and table
+
+
+def test_listing_changes(spark):
+    stored = spark.createDataFrame([("a", 100, 1), ("b", None, 1), ("c", 5, None)], "listing_id string, min_bid_price long, bid_round int")
+    rows = [("r1", "a", 100, 1), ("r2", "a", 80, 2), ("r3", "a", 80, 2), ("r4", "a", None, 2), ("r1", "b", None, 1), ("r2", "b", 7, 1),
+            ("r3", "c", 5, 0), ("r1", "new", 10, 0), ("r3", "new", 20, 0)]
+    merged = spark.createDataFrame(rows, "run_id string, listing_id string, min_bid_price long, bid_round int")
+    for c in ST.COMPARED:
+        stored, merged = (df if c in df.columns else df.withColumn(c, F.lit(None).cast("string")) for df in (stored, merged))
+    changes = ST.listing_changes(merged, stored).select(
+        "run_id", "listing_id", "before.run_id", "before.min_bid_price", "min_bid_price", "before.bid_round", "bid_round",
+        ST.change_percent(F.col("before.min_bid_price"), F.col("min_bid_price")))
+    assert {tuple(r)[:7] + (r[7] and round(r[7], 9),) for r in changes.collect()} == {
+        ("r2", "a", "r1", 100, 80, 1, 2, -20.0), ("r4", "a", "r3", 80, None, 2, 2, None), ("r2", "b", "r1", None, 7, 1, 1, None),
+        ("r3", "c", None, 5, 5, None, 0, 0.0), ("r3", "new", "r1", 10, 20, 0, 0, 100.0)}
+
+
 def test_run_partitioned_write_replaces_a_run(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(out, "outbox")
