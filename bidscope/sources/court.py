@@ -29,12 +29,14 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     Each body is parsed once.  Failed fetches, NULL or invalid bodies and pages
     without the array give no row.
     """
+    # Through explode_outer no filter reaches the parsed body, which would parse it again.
+    keys = ["fetch_id", "run_id", "search_name", "profile_no", "page_no", "fetched_at"]
     parsed = (pages.filter(F.col("error").isNull() & F.col("body").isNotNull())
-              .withColumn("page", C.json_documents("body", _PAGE)[0]["data"]))
+              .select(*keys, F.explode_outer(C.json_documents("body", _PAGE)).alias("page"))
+              .filter(F.col("page.data.dlt_srchResult").isNotNull()))
     return parsed.select(
-        "fetch_id", "run_id", "search_name", "profile_no", "page_no", "fetched_at",
-        F.col("page.dma_pageInfo.totalCnt").alias("total_cnt"), F.col("page.dma_pageInfo.pageSize").alias("page_size"),
-        F.col("page.dlt_srchResult").alias("records")).filter(F.col("records").isNotNull())
+        *keys, F.col("page.data.dma_pageInfo.totalCnt").alias("total_cnt"), F.col("page.data.dma_pageInfo.pageSize").alias("page_size"),
+        F.col("page.data.dlt_srchResult").alias("records"))
 
 
 def page_count(total_cnt: Column, page_size: Column, default_size: Column) -> tuple[Column, Column]:

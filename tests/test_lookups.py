@@ -64,7 +64,7 @@ def test_movable_presets_are_summed_up_each(spark):
     pages = spark.createDataFrame([("r", "ocl", 3, None), ("r", "ocl", 4, "late"), ("r", "other", 6, "second"), ("r", "other", 5, "first"),
                                    ("r", "machine", 7, None)], "run_id string, preset string, fetch_id long, error string")
     found = spark.createDataFrame([("r", "ocl"), ("r", "ocl")], "run_id string, preset string")
-    scan = court_page_scan(usable_pages(empty("court_pages")))
+    scan = usable_pages(empty("court_pages"))
     board = spark.createDataFrame([], "run_id string, search_name string, profile_no int")
     profiles = spark.createDataFrame([], "profile_no int, region_label string, page_size int, office_name string")
     got = R.search_summaries(empty("court_pages"), scan, profiles, empty("board_pages"), board, profiles, pages, found)

@@ -1,30 +1,54 @@
-"""The incremental job: a second start processes nothing again and adds no
-outbox row, and its table equals the batch job's final snapshot."""
+"""The incremental job over runs that land one by one, late pages included, against the job over all of them at once."""
 
 import os
-import tempfile
+import shutil
 
+from pyspark.sql import functions as F
+
+from bidscope import monitoring
 from bidscope.plans import store as SO
 from bidscope.plans.daily import run_days
-from bidscope.streaming.incremental import incremental_run
-
-
-def _rows(df):
-    return sorted(tuple(r) for r in df.select("listing_id", "source", "min_bid_price", "created_at",
-                                              "updated_at").collect())
-
-
-def test_restart_adds_nothing_and_equals_batch(spark, sf0001):
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    stream_out = os.path.join(out, "stream")
-    first = _rows(incremental_run(spark, sf0001, stream_out))
-    outbox_1 = SO.read_back(spark, os.path.join(stream_out, "outbox")).count()
-    second = _rows(incremental_run(spark, sf0001, stream_out))
-    outbox_2 = SO.read_back(spark, os.path.join(stream_out, "outbox")).count()
-    assert first == second and first
-    assert outbox_1 == outbox_2
-    batch_out = os.path.join(out, "batch")
-    totals = run_days(spark, sf0001, batch_out)
-    last = totals.agg({"run_id": "max"}).first()[0]
-    batch = SO.read_back(spark, os.path.join(batch_out, "snapshots", f"run_id={last}"))
-    assert _rows(batch) == first
+from bidscope.sources.landing import PAYLOAD_COLUMN, read_table
+from bidscope.streaming.incremental import current_listings, incremental_run
+
+FIRST, LAST = "20260105-c00", "20260114-c00"
+
+
+def _land(spark, source, target, keep):
+    """Copy the tables; of landed pages only those that ``keep`` chooses."""
+    for file in os.listdir(source):
+        name = file.removesuffix(".parquet")
+        path = os.path.join(target, file)
+        if name in PAYLOAD_COLUMN:
+            read_table(spark, source, name).filter(F.col("run_id").between(FIRST, LAST) & keep).coalesce(1).write.mode("overwrite").parquet(path)
+        elif not os.path.exists(path) and name in ("listings", "court_profiles", "board_profiles", "alert_rules", "movable_rules"):
+            shutil.copy(os.path.join(source, file), path)
+
+
+def _rows(df, *columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
+
+
+def _outcome(spark, root, out):
+    listings = _rows(current_listings(spark, root, out), "listing_id", "source", "min_bid_price", "created_at", "updated_at")
+    outbox = _rows(SO.read_back(spark, os.path.join(out, "outbox")), "run_id", "feed", "rule_id", "listing_id", "channel", "rank")
+    totals = _rows(SO.read_back(spark, os.path.join(out, "run_totals")), "run_id", "merged", "new_rows", "stored", "pruned")
+    return listings, outbox, totals
+
+
+def test_batches_and_late_pages_make_no_difference(spark, sf001, tmp_path):
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(root)
+    # A third of the pages of every run lands later, and all of the last three runs.
+    _land(spark, sf001, root, (F.col("fetch_id") % 3 != 0) & (F.col("run_id") < "20260112"))
+    incremental_run(spark, root, out, runs_per_batch=4)
+    some = _outcome(spark, root, out)
+    _land(spark, sf001, root, F.lit(True))
+    incremental_run(spark, root, out, runs_per_batch=100)
+    landed = _outcome(spark, root, out)
+    run_days(spark, root, str(tmp_path / "batch"))
+    assert landed == _outcome(spark, root, str(tmp_path / "batch")) and landed[1] and landed != some
+    incremental_run(spark, root, out, runs_per_batch=1)
+    assert _outcome(spark, root, out) == landed
+    again = monitoring.listing_snapshot_at(spark, root, LAST, str(tmp_path / "again"))
+    assert _rows(again, "listing_id", "source", "min_bid_price", "created_at", "updated_at") == landed[0]
