@@ -68,16 +68,6 @@ MOVABLE_PRESET_LABELS = [
     ("other", "물품(기타)"),
 ]
 
-# Display names of market price sources.
-MARKET_SOURCE_LABELS = [
-    ("musinsa", "Musinsa"),
-    ("musinsa_fallback", "Musinsa"),
-    ("danawa", "Danawa"),
-    ("vivino", "Vivino"),
-    ("vivino_band", "Vivino"),
-    ("vivino_search", "Vivino"),
-]
-
 # Market providers by lookup route, with the source code each quote kind carries.
 PROVIDER_SOURCE = [("general", "danawa"), ("apparel", "musinsa"), ("liquor", "vivino")]
 

@@ -66,7 +66,7 @@ def run_days(spark: SparkSession, root: str, out: str, *, runs: DataFrame | None
     sec = {n: SO.read_back(spark, SO.table_path(out, "report_sections", n)).join(
         F.broadcast(b.run_ids), "run_id", "left_semi") for n in sections}
     lines = R.report_lines(totals, sec["search_summaries"], sec["notice_digest"], sec["alert_matches"],
-                           b.merged, out)
+                           b.merged)
     SO.write_table(lines, SO.table_path(out, "report"), ("run_id",), done)
     SO.write_table(b.outbox, SO.table_path(out, "outbox"), ("run_id",), done)
     return totals.select("run_id", "total", "pages", "merged", "new_rows", "alerts", "notices", "movables",

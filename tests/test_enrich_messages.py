@@ -39,9 +39,8 @@ def test_court_message_fallbacks(spark):
         "region string, title string, property_type string, address string, appraisal_price long, "
         "min_bid_price long, discount_rate double, auction_date date, source_url string")
     msg = df.select(MS.court_message().alias("m")).first()["m"]
-    assert msg == ("🏠 <b>[신규]</b> 서울특별시 강남구 아파트\n📍 -\n"
-                   "💰 감정가: 3억 / 최저가: 123,456,789원 (12.2% 할인)\n📅 매각기일: -\n"
-                   '🔗 <a href="https://x/?a=1&amp;b=&lt;2&gt;">상세보기</a>')
+    assert msg == ("<b>서울특별시 강남구 아파트</b>\n감정가: 3억\n최저 입찰: 123,456,789원, 감정가보다 12.2% 낮음\n"
+                   '<a href="https://x/?a=1&amp;b=&lt;2&gt;">원문 보기</a>')
 
 
 def test_notice_message_with_compare(spark):
@@ -58,13 +57,16 @@ def test_notice_message_with_compare(spark):
         "source_url string, raw_json string")
     got = MS.with_notice_message(df).select("message").collect()
     assert got[0]["message"] == (
-        "📢 <b>[세관공매/공매공고]</b> 본부세관\n📌 체화물품 공매\n📅 공고일: 2026-01-02\n"
-        "\n📦 대표품목: Red wine\n💰 공매단가: 15,000원 / 수량 1,200 BT"
-        "\n💹 시세비교: 공매 15,000원 / 시세 30,000원 / 할인 50.0%\n🏷 시세소스: Danawa"
-        "\n🧾 보조품목: Glass\n🚩 주의품목: 주류\n🍷 규제품목 샘플: Red wine\n📝 요약"
-        '\n🔗 <a href="https://n/1">상세보기</a>')
-    assert got[1]["message"] == ("📢 <b>[세관공매/공매공고]</b> \n📌 공매공고\n📅 공고일: -\n"
-                                 '\n📦 대표품목: -\n🔗 <a href="">상세보기</a>')
+        "<b>체화물품 공매</b>\n본부세관 · 공매공고 · 2026-01-02\n물품: Red wine, 1,200 BT, 개당 15,000원; Glass"
+        '\n시세: 30,000원, 공매가 50.0% 낮음, danawa\n주의: 주류\n요약\n<a href="https://n/1">원문 보기</a>')
+    assert got[1]["message"] == "<b>세관 공매</b>"
+
+
+def test_movable_message(spark):
+    df = spark.createDataFrame([("가구", "의자 <2>", "1위", '{"rank_label": "OCL"}', 20000, "https://m/1"), ("", None, None, None, None, None)],
+                               "property_type string, title string, status string, raw_json string, min_bid_price long, source_url string")
+    assert [r.m for r in df.select(MS.movable_message().alias("m")).collect()] == [
+        '<b>의자 &lt;2&gt;</b>\n분류: 가구 · 자동차/운송장비 · 1위\n최저 입찰: 20,000원\n<a href="https://m/1">원문 보기</a>', "<b>동산 공매</b>"]
 
 
 def test_with_enrichment_keeps_other_keys(spark):
