@@ -18,6 +18,7 @@ from bidscope.plans import store as SO
 from bidscope.plans.batch import RunBatch
 from bidscope.plans.daily import run_days
 from bidscope.sources import court as SC
+from bidscope.sources import filing as FL
 from bidscope.sources.landing import read_table
 
 
@@ -113,3 +114,19 @@ def report_files(spark: SparkSession, root: str, store: str | None = None) -> Da
     names = RF.report_names(read("report_sections", "search_summaries"), read_table(spark, root, "court_profiles")).checkpoint()
     RF.write_report_files(spark, read("report"), names, SO.table_path(out, "report_files"))
     return names
+
+
+def landing_by_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """All landed pages filed by run, one copy each, with the numbers of pages, copies and late pages.
+
+    Pages that landed since the last time are added; ``filing.read_runs`` reads
+    chosen runs back.
+    """
+    folder = SO.table_path(SO.input_store(spark, root, store), "landing")
+    found = None
+    for name in FL.TABLES:
+        FL.file_pages(spark, root, folder, name)
+        part = FL.landing_summary(read_table(spark, root, name).select("run_id", "fetch_id", "fetched_at"))
+        part = part.select(F.lit(name).alias("table_name"), "run_id", "pages", "copies", "late")
+        found = part if found is None else found.unionByName(part)
+    return found

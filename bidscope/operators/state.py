@@ -128,10 +128,10 @@ def listing_history(stored: DataFrame, merged: DataFrame, runs: DataFrame, month
     id was still stored when a run brought it again follows from the cutoff of
     the run before, because cutoffs only grow; the run that removed it is looked
     up by date afterwards.  The lists of runs and days hold one row per run or day
-    and are sent to all tasks.
+    and are sent to all tasks.  Without ``months`` nothing is ever removed.
     """
     runs = runs.select("run_id").distinct()
-    cutoff = F.add_months(run_day("run_id"), -months)
+    cutoff = F.lit(None).cast("date") if months is None else F.add_months(run_day("run_id"), -months)
     before = runs.select("run_id", F.lag(cutoff).over(Window.orderBy("run_id")).alias("cutoff"))
     seen = (merged.select("listing_id", "run_id", "auction_date").filter(F.col("listing_id").isNotNull())
             .join(F.broadcast(before), "run_id").groupBy("listing_id")

@@ -40,6 +40,9 @@ SCHEMAS = {
     "market_pages": _schema(
         ("fetch_id", L), ("run_id", S), ("provider", S), ("lookup_key", S),
         ("fetched_at", TS), ("body", S), ("error", S)),
+    "retail_pages": _schema(
+        ("fetch_id", L), ("run_id", S), ("provider", S), ("lookup_key", S),
+        ("fetched_at", TS), ("body", S), ("error", S)),
     "movable_pages": _schema(
         ("fetch_id", L), ("run_id", S), ("preset", S), ("profile_no", I),
         ("fetched_at", TS), ("body", S), ("error", S)),

@@ -18,6 +18,7 @@ from bidscope.operators.alerts import price_drop_alerts
 from bidscope.operators.movables import movable_cap
 from bidscope.operators.peers import peer_value_gap
 from bidscope.plans import report_files as RF
+from bidscope.sources import filing as FL
 from bidscope.sources.court import field_drift, usable_pages
 from bidscope.sources.landing import SCHEMAS, read_table
 
@@ -185,3 +186,21 @@ def test_movable_limit_reaches_the_plan(spark):
     capped = movable_cap(spark.createDataFrame(rows, "run_id string, kind string, cap_key int"), rules)
     assert {(r.kind, r.cap_key) for r in capped.collect()} == {(k, n) for _, k, n in rows if n < 4}
     assert "WindowGroupLimit" in capped._jdf.queryExecution().toString()
+
+
+def test_pages_are_filed_once(spark, tmp_path):
+    root, folder = str(tmp_path / "in"), str(tmp_path / "filed")
+    os.makedirs(root)
+    first = [(1, "20260101-c00", "s", 1, 1, AT, "a", None), (1, "20260101-c00", "s", 1, 1, AT, "a", None),
+             (2, "20260102-c00", "s", 1, 1, AT + dt.timedelta(3), None, "timeout")]
+    late = [(3, "20260101-c00", "s", 1, 2, AT + dt.timedelta(1), "c", None)]
+    for rows in first, first + late, first + late:
+        landed = spark.createDataFrame(rows, SCHEMAS["court_pages"])
+        landed.write.mode("overwrite").parquet(os.path.join(root, "court_pages.parquet"))
+        FL.file_pages(spark, root, folder, "court_pages")
+        assert sorted(map(tuple, FL.read_runs(spark, folder, "court_pages").collect())) == sorted(set(rows))
+    assert {tuple(r) for r in FL.landing_summary(landed).collect()} == {("20260101-c00", 2, 1, 1), ("20260102-c00", 1, 0, 1)}
+    chosen = FL.read_runs(spark, folder, "court_pages", ["20260102-c00"])
+    assert [r.fetch_id for r in chosen.collect()] == [2]
+    plan = chosen._jdf.queryExecution().toString()
+    assert "run_id" in plan.split("PartitionFilters: [")[1].split("]")[0]

@@ -131,6 +131,7 @@ def test_table_after_every_run_equals_replay(spark):
                    for r in ST.table_after(stored, versions, run).collect()}
             assert got == table, run
     assert removed > 50 and table
+    assert ST.listing_history(stored, merged, merged.select("run_id"), months=None).filter("event = 'prune'").isEmpty()
 
 
 def test_listing_changes(spark):
