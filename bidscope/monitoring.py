@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bidscope.operators import backlog as BL
 from bidscope.operators import delivery as DL
 from bidscope.operators import peers as PV
+from bidscope.operators import searches as SE
 from bidscope.operators import state as ST
 from bidscope.plans import report_files as RF
 from bidscope.plans import store as SO
@@ -130,3 +131,15 @@ def landing_by_run(spark: SparkSession, root: str, store: str | None = None) ->
         part = part.select(F.lit(name).alias("table_name"), "run_id", "pages", "copies", "late")
         found = part if found is None else found.unionByName(part)
     return found
+
+
+def silent_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of runs in which a saved search brought nothing."""
+    return SE.silent_searches(RunBatch(spark, root).search_summaries)
+
+
+def vanished_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Court listings that their search no longer shows although their sale lies ahead."""
+    b = RunBatch(spark, root)
+    missing = BL.missing_court_pages(b.land.court_pages, b.court_usable, b.land.court_profiles)
+    return SE.vanished_listings(b.keep(b.court_scan.select("run_id", "profile_no", "docid")), b.land.court_pages, missing, b.court_merged)

@@ -17,6 +17,7 @@ from bidscope.operators import reports as R
 from bidscope.operators.alerts import price_drop_alerts
 from bidscope.operators.movables import movable_cap
 from bidscope.operators.peers import peer_value_gap
+from bidscope.operators.searches import silent_searches, vanished_listings
 from bidscope.plans import report_files as RF
 from bidscope.sources import filing as FL
 from bidscope.sources.court import field_drift, usable_pages
@@ -204,3 +205,27 @@ def test_pages_are_filed_once(spark, tmp_path):
     assert [r.fetch_id for r in chosen.collect()] == [2]
     plan = chosen._jdf.queryExecution().toString()
     assert "run_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_silent_stretches(spark):
+    """Per search, the rows it brought in runs 1 to 6; None where it did not land."""
+    rows = {"a": [0, None, 3, 1, 0, None], "b": [1, 1, 1, 1, 1, 1], "c": [5, None, 0, 0, 2, 1], "d": [None, None, None, None, None, 0]}
+    summaries = spark.createDataFrame([(f"r{i + 1}", "court", name, n) for name, found in rows.items() for i, n in enumerate(found) if n is not None],
+                                      "run_id string, source string, search_name string, rows long")
+    assert {tuple(r)[1:] for r in silent_searches(summaries).collect()} == {
+        ("a", "r1", "r2", 2, 1, None, True), ("a", "r5", "r6", 2, 1, "r4", False), ("c", "r2", "r4", 3, 1, "r1", True),
+        ("d", "r1", "r6", 6, 5, None, False)}
+
+
+def test_vanished_listings(spark):
+    runs = ["20260101-c00", "20260102-c00", "20260103-c00", "20260104-c00"]
+    shown = {(0, 1): "abcx", (1, 1): "b", (2, 1): "ax", (3, 1): "a", (0, 2): "q", (2, 2): "c", (3, 2): "c"}
+    scan = spark.createDataFrame([(runs[r], p, i) for (r, p), ids in shown.items() for i in ids], "run_id string, profile_no int, docid string")
+    # The second run lacks a page of search 1, so it says nothing about a, c and x.
+    missing = spark.createDataFrame([(runs[1], "1/2")], "run_id string, target string")
+    sale = {"a": dt.date(2026, 2, 1), "b": dt.date(2026, 1, 3), "c": dt.date(2026, 2, 1), "x": dt.date(2026, 1, 3), "q": None}
+    merged = spark.createDataFrame([(runs[r], i, sale[i], r) for (r, _), ids in shown.items() for i in ids],
+                                   "run_id string, listing_id string, auction_date date, min_bid_price long")
+    got = vanished_listings(scan, scan.select("run_id", "profile_no"), missing, merged)
+    # b is gone on the day of its sale; x went after it, q has no date, and c is shown by another search.
+    assert {tuple(r) for r in got.collect()} == {(runs[2], "b", runs[0], sale["b"], 0)}
