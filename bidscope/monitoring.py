@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bidscope.operators import backlog as BL
 from bidscope.operators import delivery as DL
 from bidscope.operators import peers as PV
+from bidscope.operators import sales as SL
 from bidscope.operators import searches as SE
 from bidscope.operators import state as ST
 from bidscope.plans import report_files as RF
@@ -143,3 +144,31 @@ def vanished_listings(spark: SparkSession, root: str) -> DataFrame:
     b = RunBatch(spark, root)
     missing = BL.missing_court_pages(b.land.court_pages, b.court_usable, b.land.court_profiles)
     return SE.vanished_listings(b.keep(b.court_scan.select("run_id", "profile_no", "docid")), b.land.court_pages, missing, b.court_merged)
+
+
+def search_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How far saved searches and notice boards find the same listings."""
+    b = RunBatch(spark, root)
+    found = lambda rows: rows.select("source", "search_name", "listing_id")
+    return SE.search_overlap(found(b.court_rows).unionByName(found(b.notice_rows)))
+
+
+def round_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How often court listings go on to another round, and how far their price then drops."""
+    b = RunBatch(spark, root)
+    return SL.round_outcomes(b.keep(b.court_merged.select(
+        "run_id", "listing_id", "region", "property_type", "bid_round", "auction_date", "min_bid_price")))
+
+
+def sale_reminders(spark: SparkSession, root: str, store: str | None = None, *, days: int = 3) -> DataFrame:
+    """Alerted listings whose sale is at most ``days`` days away, written once by run."""
+    b = RunBatch(spark, root)
+    reminders = SL.sale_reminders(b.merged, b.ranked_alerts, days)
+    path = SO.table_path(SO.input_store(spark, root, store), "sale_reminders")
+    SO.write_table(reminders, path, ("run_id",), b.merged.select("run_id"))
+    return SO.read_back(spark, path).select(*reminders.columns)
+
+
+def lot_valuation(spark: SparkSession, root: str) -> DataFrame:
+    """Each customs lot's asking price against the retail value of its goods."""
+    return RunBatch(spark, root).lot_valuation

@@ -129,9 +129,9 @@ def apparel_lookup_key(q: Column, fixes=W.APPAREL_QUERY_FIXES) -> Column:
     return out
 
 
-def market_queries(top: DataFrame, k: int = 3) -> DataFrame:
-    """Query and lookup key of each of a workbook's top ``k`` items, by route."""
-    cat = item_categories(top.filter(F.col("rank") <= k))
+def item_queries(items: DataFrame) -> DataFrame:
+    """Adds each item's route with its search ``query`` and ``lookup_key``."""
+    cat = item_categories(items)
     app_q = F.trim(F.col("item_name"))
     # Each query text is built once; the lookup key reads the finished column.
     with_general = cat.withColumn("general_query", general_query())
@@ -143,6 +143,11 @@ def market_queries(top: DataFrame, k: int = 3) -> DataFrame:
     return out.select(*cat.columns, "query", "lookup_key")
 
 
+def market_queries(top: DataFrame, k: int = 3) -> DataFrame:
+    """Query and lookup key of each of a workbook's top ``k`` items, by route."""
+    return item_queries(top.filter(F.col("rank") <= k))
+
+
 def first_workbook(details: DataFrame) -> DataFrame:
     """Each detail page's first attachment named '*.xlsx' (any case), '' URL allowed."""
     from bidscope.operators.notices import attachment_array

@@ -1,4 +1,4 @@
-"""What saved searches stop showing: whole stretches without rows, and single listings before their sale."""
+"""What saved searches show: their overlap, stretches without rows, and listings that vanish before their sale."""
 
 from __future__ import annotations
 
@@ -37,6 +37,25 @@ def silent_searches(summaries: DataFrame) -> DataFrame:
                         "last_good_run", (F.col("n") < F.col("end")).alias("ended"))
 
 
+def search_overlap(rows: DataFrame) -> DataFrame:
+    """How many listings each search shares with each other search of its source.
+
+    Listings are first counted by the set of searches that found them.  There are
+    few such sets, so pairs of searches are built from counts and never per listing.
+    Rows without a listing id or search name are left out.
+    """
+    finders = (rows.filter("listing_id is not null and search_name is not null").groupBy("source", "listing_id")
+               .agg(F.sort_array(F.collect_set("search_name")).alias("searches"))
+               .groupBy("source", "searches").agg(F.count("*").alias("n")))
+    found = finders.select("source", F.explode("searches").alias("search_name"), "searches", "n")
+    own = F.when(F.size("searches") == 1, F.col("n")).otherwise(0)
+    totals = found.groupBy(*SEARCH).agg(F.sum("n").alias("listings"), F.sum(own).alias("own_only"))
+    pairs = (found.select(*SEARCH, F.explode("searches").alias("other_search"), "n").filter("search_name <> other_search")
+             .groupBy(*SEARCH, "other_search").agg(F.sum("n").alias("shared")))
+    return pairs.join(totals, SEARCH).select(*SEARCH, "other_search", "listings", "own_only", "shared",
+                                             (F.col("shared") * 100 / F.col("listings")).alias("shared_pct"))
+
+
 def vanished_listings(scan: DataFrame, pages: DataFrame, missing: DataFrame, merged: DataFrame) -> DataFrame:
     """Court listings that a complete search showed in its complete run before, that no page shows now, and whose sale lies ahead.
 

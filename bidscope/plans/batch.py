@@ -25,6 +25,7 @@ from bidscope.operators import market as MK
 from bidscope.operators import movables as MV
 from bidscope.operators import notices as NT
 from bidscope.operators import reports as R
+from bidscope.operators import valuation as VA
 from bidscope.sources import court as SC
 from bidscope.sources import workbook as WB
 from bidscope.sources.landing import Landing
@@ -276,6 +277,18 @@ class RunBatch:
     def item_preview(self) -> DataFrame:
         return MK.item_preview(self.top_items, self.market_decisions)
 
+    @cached_property
+    def lot_valuation(self) -> DataFrame:
+        """Every item of each workbook's last fetch against the retail pages, summed up by lot."""
+        pages = self.land.retail_pages
+        offers = self.keep(MK.all_offers(pages))
+        matched = MK.offer_match(offers)
+        answers = MK.page_quotes(pages, MK.market_quotes(matched),
+                                 MK.fallback_quotes(offers.filter(F.col("provider") == "apparel"), matched),
+                                 MK.price_band_extract(pages, offers.filter(F.col("provider") == "liquor")))
+        items = VA.last_fetches(self.lot_items, self.land.workbooks)
+        return VA.lot_valuation(MK.quote_fallback(LT.item_queries(items), answers))
+
     @cached_property
     def market_discount(self) -> DataFrame:
         """The comparison of each notice's first workbook; of a page fetched again, the last fetch that has one."""

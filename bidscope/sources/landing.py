@@ -157,6 +157,10 @@ class Landing:
     def market_pages(self) -> DataFrame:
         return self.table("market_pages")
 
+    @cached_property
+    def retail_pages(self) -> DataFrame:
+        return self.table("retail_pages")
+
     @cached_property
     def movable_pages(self) -> DataFrame:
         return self.table("movable_pages")
