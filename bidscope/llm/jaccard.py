@@ -6,8 +6,10 @@
 2. Groups are joined by prefix.  In each prefix the rare shingles come first,
    and only as many as two similar prefixes cannot all miss are joined; lines
    that many documents share stay out unless little else is there.
-3. Groups that meet are expanded to their members with different sets, and
-   those are verified on their whole texts, in blocks of bounded size.
+3. Pairs of groups that meet are filtered by their sizes and by how much of
+   their prefixes agrees, which keeps apart texts that only share a passage.
+4. The groups left are expanded to their members with different sets, and those
+   are verified on their whole texts.  Both steps work in blocks of bounded size.
 
 A link of Jaccard 0.8 is missed with a probability below 1e-12 (the chance that
 two such sets share fewer than ``AGREE`` of their ``PREFIX`` smallest names).
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.llm.components import components
@@ -29,7 +31,7 @@ from bidscope.llm.words import Ranges, Words, mix, slices
 SHINGLE = 5
 PREFIX = 96
 AGREE = 44
-# A verified block holds at most about this many documents and characters.
+# A block holds at most about this many documents and characters.
 BLOCK_DOCS = 512
 BLOCK_CHARS = 8_000_000
 
@@ -61,8 +63,8 @@ def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "whole", "head", "prefix"])
 
 
-def link_sets(sets: list[np.ndarray], share: float) -> np.ndarray:
-    """The smallest position reachable by links of at least ``share``, for each set."""
+def common_names(sets: list[np.ndarray]) -> np.ndarray:
+    """How many names each two of the sets have in common, as a square matrix."""
     n = len(sets)
     size = np.array([len(s) for s in sets])
     names, column = np.unique(np.concatenate(sets), return_inverse=True)
@@ -79,30 +81,65 @@ def link_sets(sets: list[np.ndarray], share: float) -> np.ndarray:
         part = np.zeros((n, width), np.float32)
         part[row[a:z], column[a:z] - at] = 1
         common += part @ part.T
-    per_cent = round(share * 100)
-    links = 100 * common.astype(np.int64) >= per_cent * (size[:, None] + size[None, :] - common.astype(np.int64))
+    return common.astype(np.int64)
+
+
+def similar(size: np.ndarray, common: np.ndarray, share: float) -> np.ndarray:
+    """Which two sets of these sizes have at least ``share`` of their union in common."""
+    return 100 * common >= round(share * 100) * (size[:, None] + size[None, :] - common)
+
+
+def first_reachable(links: np.ndarray) -> np.ndarray:
+    """The smallest position reachable from each by a square matrix of links."""
     np.fill_diagonal(links, True)
-    label = np.arange(n)
+    label = np.arange(len(links))
     while True:
-        least = np.where(links, label[None, :], n).min(axis=1)
+        least = np.where(links, label[None, :], len(links)).min(axis=1)
         least = least[least]
         if (least == label).all():
             return label
         label = least
 
 
+def _linked(ids: np.ndarray, links: np.ndarray) -> pa.Table:
+    """One link ``(a, b)`` for each id that reaches another, which join the same ids as all links do."""
+    label = first_reachable(links)
+    moved = np.flatnonzero(label != np.arange(len(label)))
+    return pa.table({"a": pa.array(ids[moved]), "b": pa.array(ids[label[moved]])})
+
+
+def _filter(share: float):
+    """Links groups that may hold similar sets, by their sizes and prefixes."""
+    def run(group: pa.Table) -> pa.Table:
+        size = np.asarray(group.column("n_shingles"))
+        prefixes = group.column("prefix").combine_chunks()
+        common = common_names(np.split(np.asarray(prefixes.flatten()), np.cumsum(prefixes.value_lengths())[:-1]))
+        # Where both prefixes are whole sets the test is exact.
+        whole = np.maximum(size[:, None], size[None, :]) <= PREFIX
+        links = np.where(whole, similar(size, common, share), common >= AGREE)
+        links &= similar(size, np.minimum(size[:, None], size[None, :]), share)
+        return _linked(np.asarray(group.column("doc_id")), links)
+    return run
+
+
 def _verify(share: float):
+    """Links documents whose sets are similar, by their whole texts."""
     def run(group: pa.Table) -> pa.Table:
-        ids = np.asarray(group.column("doc_id"))
         sets = [s for part in slices(iter(group.combine_chunks().to_batches()))
                 for s in shingle_sets(Words(part.column("text"), lower=True))]
-        order = np.argsort(ids, kind="stable")
-        label = link_sets([sets[i] for i in order], share)
-        moved = np.flatnonzero(label != np.arange(len(label)))
-        return pa.table({"a": pa.array(ids[order][moved]), "b": pa.array(ids[order][label[moved]])})
+        links = similar(np.array([len(s) for s in sets]), common_names(sets), share)
+        return _linked(np.asarray(group.column("doc_id")), links)
     return run
 
 
+def _in_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
+    """Cuts each component into ``blocks`` and copies its rows to pairs ``i``, ``j`` of them, so that any two rows meet."""
+    size = rows.groupBy("component").agg(blocks.cast("long").alias("blocks"))
+    return (rows.join(size, "component").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select(*rows.columns, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+
 def _meeting_groups(groups: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between groups whose rare prefix shingles meet."""
     rows = groups.select("rep", "n_shingles", F.explode("prefix").alias("name"))
@@ -121,6 +158,14 @@ def _meeting_groups(groups: DataFrame) -> DataFrame:
     return met.join(hubs, "name").where("rep <> b").select(F.col("rep").alias("a"), "b").distinct()
 
 
+def likely_links(groups: DataFrame, share: float = 0.8) -> DataFrame:
+    """Links ``(a, b)`` that join all groups which may hold similar sets: those that meet and pass the filter."""
+    meeting = components(_meeting_groups(groups))
+    rows = groups.join(meeting, F.col("rep") == F.col("id")).select(F.col("rep").alias("doc_id"), "n_shingles", "prefix", "component")
+    return (_in_blocks(rows, F.ceil(F.count("*") / BLOCK_DOCS)).groupBy("component", "i", "j")
+            .applyInArrow(_filter(share), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, share: float = 0.8) -> DataFrame:
     """Group documents by links of at least ``share`` (0.8 or more) of their shingles.
 
@@ -141,17 +186,11 @@ def near_duplicates(docs: DataFrame, share: float = 0.8) -> DataFrame:
     members = saved(real.groupBy("n_shingles", "head", "whole").agg(F.min("doc_id").alias("member")), "members")
     reps = members.groupBy("n_shingles", "head").agg(F.min("member").alias("b"), F.max("member").alias("last")).where("b < last")
     within = members.join(reps, ["n_shingles", "head"]).where("member <> b").select(F.col("member").alias("a"), "b")
-    meeting = components(_meeting_groups(groups).union(within))
-
-    known = meeting.join(members.select(F.col("member").alias("id")), "id")
-    known = texts.join(known, F.col("doc_id") == F.col("id"))
-    size = (known.groupBy("component").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars"))
-            .select("component", F.greatest(F.ceil(F.col("n") / BLOCK_DOCS), F.ceil(F.col("chars") / BLOCK_CHARS)).alias("blocks")))
-    blocks = (known.join(size, "component")
-              .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .select("doc_id", "text", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    links = blocks.groupBy("component", "i", "j").applyInArrow(_verify(share), "a long, b long")
+    likely = components(likely_links(groups, share).union(within))
+
+    known = texts.join(likely, F.col("doc_id") == F.col("id")).select("doc_id", "text", "component")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum(F.length("text")) / BLOCK_CHARS))
+    links = _in_blocks(known, blocks).groupBy("component", "i", "j").applyInArrow(_verify(share), "a long, b long")
     linked = components(links).toDF("member", "component_id")
 
     classes = members.join(linked, "member", "left").select(

@@ -68,6 +68,22 @@ def test_near_duplicates(docs):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("block", [512, 3])
+def test_groups_that_share_only_a_passage_are_not_compared(spark, monkeypatch, block):
+    """Ten families of near copies; all sets hold the same rare passage of 12 names."""
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", block)
+    rng, sets = random.Random(8), {}
+    for family in range(10):
+        size = 70 if family % 2 else 400
+        names = rng.sample(range(100, 1 << 40), size)
+        for member in range(5):
+            own = set(names) - {names[member]} | {rng.randrange(1 << 40)} if member else set(names)
+            sets[family * 10 + member] = own | set(range(12))
+    rows = [(i, len(s), sorted(s)[:jaccard.PREFIX]) for i, s in sets.items()]
+    links = jaccard.components(jaccard.likely_links(spark.createDataFrame(rows, "rep long, n_shingles long, prefix array<long>")))
+    assert {r.id: r.component for r in links.collect()} == {i: i // 10 * 10 for i in sets}
+
+
 def test_tokens_equal_the_library(docs):
     library = Tokenizer.from_file(tokenizer_path())
     got = tokens.decode(tokens.encode(docs, tokenizer_path()), tokenizer_path()).collect()
