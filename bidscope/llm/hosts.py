@@ -24,6 +24,10 @@ LIMIT = 0.5
 # Standard deviations between the mean and the bound.
 CAUTION = 1.645
 
+# Labels under which the registries of many countries sell names, as in ``co.uk``.
+CATEGORIES = ["ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "or", "org"]
+_SUFFIX = rf"(?:(?:{'|'.join(CATEGORIES)})\.[a-z]{{2}}|[^.]*)$"
+
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -49,8 +53,9 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def _with_parents(hosts: DataFrame) -> DataFrame:
-    """Adds the registered domain (the last two labels of ``host``) and the suffix (the last one)."""
-    return hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
+    """Adds the suffix of ``host`` under which names are sold, and the registered domain: the suffix and the label before it."""
+    return (hosts.withColumn("domain", F.regexp_extract("host", rf"(?:[^.]+\.)?{_SUFFIX}", 0))
+            .withColumn("suffix", F.regexp_extract("host", rf"(?:^|\.)({_SUFFIX})", 1)))
 
 
 def reputations(outcomes: DataFrame) -> dict[str, DataFrame]:
@@ -104,7 +109,7 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
     bound = F.greatest(bound, F.lit(0.0))
     found = {name: rows.withColumn(f"by_{name}", bound).drop("a", "b") for name, rows in reputations(outcomes).items()}
     known = (_with_parents(parts.select("host").distinct()).join(found["host"], "host", "left").join(found["domain"], "domain", "left")
-             .join(F.broadcast(found["suffix"]), "suffix", "left").crossJoin(F.broadcast(found["all"]))
+             .join(found["suffix"], "suffix", "left").crossJoin(F.broadcast(found["all"]))
              .select("host", F.coalesce("by_host", "by_domain", "by_suffix", "by_all").alias("bad_at_least")))
     by_host = F.when(F.col("bad_at_least") > LIMIT, "block").otherwise("allow")
     return parts.join(known, "host", "left").select(

@@ -68,11 +68,14 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Vectors that are null, zero or hold null or non-finite components take no
     part, nor do rows with a null ``vec_id``; vectors of different widths are
-    not compared.  Repeated rows each count.  Other columns are ignored.
+    not compared.  Repeated rows each count as candidates; a repeated query is
+    asked once, by its smallest vector.  Other columns are ignored.
     """
     def blocks(df: DataFrame, size: int, name: str) -> tuple[DataFrame, DataFrame]:
         good = df.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
             F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+        if name == "query_block":
+            good = good.groupBy("vec_id").agg(F.min("vector").alias("vector"))
         count = good.agg(F.greatest(F.ceil(F.count("*") / size), F.lit(1)).alias(f"{name}s"))
         return one_width(good, "vector"), count
 

@@ -53,6 +53,12 @@ def test_nearest(vectors):
     assert not got
 
 
+def test_a_repeated_query_is_asked_once(vectors):
+    asked = vectors.where("vec_id in (20, 40)")
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(neighbours.nearest(vectors, asked.union(asked), k=5)) == rows(neighbours.nearest(vectors, asked, k=5))
+
+
 def test_components(spark):
     edges = [(5, 4), (4, 9), (9, 9), (20, 21), (21, 22), (22, 23), (23, 24), (24, 2), (None, 3), (7, 7)]
     got = {r.id: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -73,6 +79,13 @@ def test_pages(spark):
     assert hosts.judge_pages(pages.limit(0), outcomes.limit(0)).count() == 0
 
 
+def test_registered_domains(spark):
+    parents = {"a.b.co.uk": ("b.co.uk", "co.uk"), "b.com": ("b.com", "com"), "x.y.b.com": ("b.com", "com"), "t.co": ("t.co", "co"),
+               "co.kr": ("co.kr", "co.kr"), "b.or.kr": ("b.or.kr", "or.kr"), "local": ("local", "local"), "": ("", "")}
+    rows = hosts._with_parents(spark.createDataFrame([(h,) for h in parents], "host string")).collect()
+    assert {r.host: (r.domain, r.suffix) for r in rows} == parents
+
+
 def test_pages_of_hosts_without_labels(spark):
     """A host without labels follows its domain, else its suffix."""
     urls = ["http://new.bad.org/1", "http://new.good.org/2", "http://other.org/3", "http://new.worse/4", "http://other.better/5", "http://a.else/6"]
