@@ -75,7 +75,7 @@ def common_names(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     common = np.zeros((n, n), np.float32)
-    width = max(1, (1 << 22) // n)
+    width = max(1, min((1 << 22) // n, int(often.sum())))
     for at in range(0, int(often.sum()), width):
         a, z = np.searchsorted(column, [at, at + width])
         part = np.zeros((n, width), np.float32)
