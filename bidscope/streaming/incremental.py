@@ -71,7 +71,6 @@ def incremental_run(spark: SparkSession, root: str, out: str, *, runs_per_batch:
         first = batch.agg(F.min("run_id").alias("first")).first()["first"]
         if first is None:
             return
-        SO.shared_dir(spark)
         runs, state, known = batch.select("run_id"), None, None
         versions = _versions(spark, out)
         if versions is not None:
@@ -80,9 +79,9 @@ def incremental_run(spark: SparkSession, root: str, out: str, *, runs_per_batch:
             # Written out, because the runs' own versions are about to be replaced.
             before = versions.filter(F.col("run_id") < first)
             stored = read_table(spark, root, "listings")
-            state = ST.table_after(stored, before).checkpoint()
-            known = stored.select("listing_id").union(before.select("listing_id")).distinct().checkpoint()
-        run_days(spark, root, out, runs=runs.distinct().checkpoint(), state=state, known=known,
+            state = SO.saved(ST.table_after(stored, before))
+            known = SO.saved(stored.select("listing_id").union(before.select("listing_id")).distinct())
+        run_days(spark, root, out, runs=SO.saved(runs.distinct()), state=state, known=known,
                  alert_rule_id=alert_rule_id, movable_rule_id=movable_rule_id, retain_months=retain_months)
 
     query = (spark.readStream.schema(MANIFEST)
