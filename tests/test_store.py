@@ -1,6 +1,9 @@
 """Written tables can be read back even without rows."""
 
 import os
+import threading
+
+import pytest
 
 from bidscope.plans import store
 
@@ -16,3 +19,27 @@ def test_a_partitioned_table_keeps_its_rows(spark, tmp_path):
     path = os.path.join(str(tmp_path), "alerts")
     store.write_table(spark.createDataFrame([("20260101-c00", 1), ("20260102-c00", 2)], "run_id string, n int"), path, ("run_id",))
     assert sorted((r.run_id, r.n) for r in store.read_back(spark, path).collect()) == [("20260101-c00", 1), ("20260102-c00", 2)]
+
+
+def test_steps_run_at_the_same_time(spark):
+    both = threading.Barrier(2, timeout=30)
+    store.together(spark, both.wait, both.wait)
+
+
+def test_a_failed_step_is_raised_after_the_others_have_ended(spark):
+    ended = []
+
+    def fails():
+        raise ValueError("no rows")
+
+    with pytest.raises(ValueError, match="no rows"):
+        store.together(spark, fails, lambda: ended.append(1))
+    assert ended == [1]
+
+
+def test_a_step_saved_by_a_column_reads_only_the_files_of_the_wanted_value(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "source string, n int")
+    back = store.saved(rows, by="source")
+    assert back.columns == ["source", "n"]
+    assert sorted(map(tuple, back.collect()), key=str) == [("a", 1), ("b", 2), (None, 3)]
+    assert "PartitionFilters: [isnotnull(source" in back.filter("source = 'a'")._jdf.queryExecution().toString()
