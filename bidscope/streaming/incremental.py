@@ -26,8 +26,8 @@ from bidscope.sources.landing import PAYLOAD_COLUMN, read_table
 MANIFEST = "run_id string, landed long"
 
 
-def publish_manifest(spark: SparkSession, root: str, out: str, runs_per_batch: int) -> None:
-    """Name the runs with rows that no manifest file counts yet, in order, ``runs_per_batch`` to a file.
+def publish_manifest(spark: SparkSession, root: str, out: str, runs_per_batch: int | None = None) -> None:
+    """Name the runs with rows that no manifest file counts yet, in order, ``runs_per_batch`` or all of them to a file.
 
     The files are written one after another, because the stream takes them by age.
     """
@@ -43,8 +43,9 @@ def publish_manifest(spark: SparkSession, root: str, out: str, runs_per_batch: i
         landed = landed.join(counted, "run_id", "left").filter(F.coalesce(F.col("landed") > F.col("counted"), F.lit(True)))
     # One row per run that landed something.
     fresh = sorted(tuple(r) for r in landed.select("run_id", "landed").collect())
-    for at in range(0, len(fresh), runs_per_batch):
-        spark.createDataFrame(fresh[at:at + runs_per_batch], MANIFEST).coalesce(1).write.mode("append").parquet(path)
+    size = runs_per_batch or max(len(fresh), 1)
+    for at in range(0, len(fresh), size):
+        spark.createDataFrame(fresh[at:at + size], MANIFEST).coalesce(1).write.mode("append").parquet(path)
 
 
 def _versions(spark: SparkSession, out: str) -> DataFrame | None:
@@ -57,13 +58,18 @@ def current_listings(spark: SparkSession, root: str, out: str, run_id: str | Non
     return stored if versions is None else ST.table_after(stored, versions, run_id)
 
 
-def incremental_run(spark: SparkSession, root: str, out: str, *, runs_per_batch: int = 100,
+def incremental_run(spark: SparkSession, root: str, out: str, *, runs_per_batch: int | None = None,
                     alert_rule_id: int = 1, movable_rule_id: int = 1, retain_months: int = 3) -> DataFrame:
     """Process every run that has landed anything new; returns the current listings table.
 
     The stream runs with ``availableNow``, so it processes what has landed and
     stops; run it again (or on a schedule) as new pages land.  A restart resumes
     from the checkpoint under ``<out>/_checkpoints/runs``.
+
+    All runs that have landed since are processed in one batch, because each
+    batch reads the landing tables and the table's versions again.  With
+    ``runs_per_batch`` a long backlog is cut up, so that less is done again
+    after a failure; the outcome is the same.
     """
     publish_manifest(spark, root, out, runs_per_batch)
 

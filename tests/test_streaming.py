@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from bidscope import monitoring
 from bidscope.plans import store as SO
 from bidscope.plans.daily import run_days
-from bidscope.sources.landing import PAYLOAD_COLUMN, read_table
-from bidscope.streaming.incremental import current_listings, incremental_run
+from bidscope.sources.landing import PAYLOAD_COLUMN, SCHEMAS, read_table
+from bidscope.streaming.incremental import current_listings, incremental_run, publish_manifest
 
 FIRST, LAST = "20260105-c00", "20260114-c00"
 
@@ -52,3 +52,16 @@ def test_batches_and_late_pages_make_no_difference(spark, sf001, tmp_path):
     assert _outcome(spark, root, out) == landed
     again = monitoring.listing_snapshot_at(spark, root, LAST, str(tmp_path / "again"))
     assert _rows(again, "listing_id", "source", "min_bid_price", "created_at", "updated_at") == landed[0]
+
+
+def test_all_landed_runs_make_one_batch_unless_limited(spark, tmp_path):
+    root, files = str(tmp_path / "landing"), lambda out: [f for f in os.listdir(tmp_path / out / "manifest") if f.startswith("part-")]
+    for name in PAYLOAD_COLUMN:
+        # Empty pages of 250 made-up runs.
+        rows = spark.range(250).select(F.format_string("r%03d", "id").alias("run_id"))
+        rows.select(*[(F.col(c.name) if c.name == "run_id" else F.lit(None)).cast(c.dataType).alias(c.name) for c in SCHEMAS[name]]) \
+            .write.parquet(os.path.join(root, f"{name}.parquet"))
+    publish_manifest(spark, root, str(tmp_path / "whole"))
+    publish_manifest(spark, root, str(tmp_path / "cut"), runs_per_batch=100)
+    assert len(files("whole")) == 1 and len(files("cut")) == 3
+    assert spark.read.parquet(str(tmp_path / "whole" / "manifest")).count() == 250
