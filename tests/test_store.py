@@ -4,6 +4,7 @@ import os
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidscope.plans import store
 
@@ -21,9 +22,30 @@ def test_a_partitioned_table_keeps_its_rows(spark, tmp_path):
     assert sorted((r.run_id, r.n) for r in store.read_back(spark, path).collect()) == [("20260101-c00", 1), ("20260102-c00", 2)]
 
 
+def test_only_partitions_written_before_are_kept_without_rows(spark, tmp_path):
+    path = os.path.join(str(tmp_path), "alerts")
+    runs = spark.createDataFrame([(f"r{i}",) for i in range(9)], "run_id string")
+    folders = lambda: sorted(f for f in os.listdir(path) if f.startswith("run_id="))
+    store.write_table(spark.createDataFrame([("r3", 1), ("r5", 2)], "run_id string, n int"), path, ("run_id",), runs)
+    assert folders() == ["run_id=r0", "run_id=r3", "run_id=r5"]
+    store.write_table(spark.createDataFrame([("r5", 3)], "run_id string, n int"), path, ("run_id",), runs.filter("run_id > 'r2'"))
+    assert folders() == ["run_id=r0", "run_id=r3", "run_id=r5"]
+    assert [tuple(r) for r in store.read_back(spark, path).select("run_id", "n").collect()] == [("r5", 3)]
+
+
+def test_many_small_partitions_are_written_by_many_tasks(spark, tmp_path):
+    path = os.path.join(str(tmp_path), "alerts")
+    rows = spark.range(200).select(F.col("id").alias("n"), (F.col("id") % 40).cast("string").alias("run_id"))
+    store.write_table(rows, path, ("run_id",), few_rows=True)
+    files = [f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]
+    # A file's name starts with the number of the task that wrote it.
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 4
+    assert store.read_back(spark, path).count() == 200
+
+
 def test_steps_run_at_the_same_time(spark):
     both = threading.Barrier(2, timeout=30)
-    store.together(spark, both.wait, both.wait)
+    assert sorted(store.together(spark, both.wait, both.wait)) == [0, 1]
 
 
 def test_a_failed_step_is_raised_after_the_others_have_ended(spark):
