@@ -182,7 +182,8 @@ def near_duplicates(docs: DataFrame, share: float = 0.8) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     info = saved(texts.mapInArrow(_summarize, "doc_id long, n_shingles long, whole long, head long, prefix array<long>"), "prefixes")
     real = info.where("n_shingles > 0 and doc_id is not null")
-    groups = real.groupBy("n_shingles", "head").agg(F.min("doc_id").alias("rep"), F.first("prefix").alias("prefix"))
+    # Written out, because counting, joining and filtering prefixes each read the groups.
+    groups = saved(real.groupBy("n_shingles", "head").agg(F.min("doc_id").alias("rep"), F.first("prefix").alias("prefix")), "groups")
     members = saved(real.groupBy("n_shingles", "head", "whole").agg(F.min("doc_id").alias("member")), "members")
     reps = members.groupBy("n_shingles", "head").agg(F.min("member").alias("b"), F.max("member").alias("last")).where("b < last")
     within = members.join(reps, ["n_shingles", "head"]).where("member <> b").select(F.col("member").alias("a"), "b")

@@ -168,3 +168,10 @@ def test_empty_tables(spark):
     assert quality.score_quality(none, none).count() == 0
     assert toxicity.score_toxicity(none, none).count() == 0
     assert licences.scan_licences(none).count() == 0
+
+
+def test_groups_of_equal_prefixes_are_made_once(spark, monkeypatch):
+    given, links = [], jaccard.likely_links
+    monkeypatch.setattr(jaccard, "likely_links", lambda groups, share: given.append(groups) or links(groups, share))
+    jaccard.near_duplicates(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string"))
+    assert "Aggregate" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
