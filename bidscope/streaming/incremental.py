@@ -3,14 +3,14 @@
 Merging, caps and retention look at whole runs in order, so the stream is not
 over payload rows but over a manifest: each of its files names the next few
 runs that landed something new.  ``foreachBatch`` runs the daily job over them,
-starting from the table as it stood before the first of them.
+starting from the table as it stood before the day of the first of them.
 
 Pages may land days late.  Their run is then named again, and it and all later
 runs are done again from the table before it, so the outcome is the same as if
 every page had been there in time, whatever the order and size of the batches.
 
-A restart resumes from the stream's checkpoint.  Every output is written by run
-and replaces that run's rows, so a batch that is repeated adds nothing twice.
+A restart resumes from the stream's checkpoint.  Every output replaces the rows
+of the runs it holds, so a batch that is repeated adds nothing twice.
 """
 
 from __future__ import annotations
@@ -74,7 +74,8 @@ def incremental_run(spark: SparkSession, root: str, out: str, *, runs_per_batch:
     publish_manifest(spark, root, out, runs_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        first = batch.agg(F.min("run_id").alias("first")).first()["first"]
+        # Whole days are done again, so that every file replaced is made anew.
+        first = batch.agg(F.min(F.substring("run_id", 1, 8)).alias("first")).first()["first"]
         if first is None:
             return
         runs, state, known = batch.select("run_id"), None, None

@@ -65,3 +65,25 @@ def test_a_step_saved_by_a_column_reads_only_the_files_of_the_wanted_value(spark
     assert back.columns == ["source", "n"]
     assert sorted(map(tuple, back.collect()), key=str) == [("a", 1), ("b", 2), (None, 3)]
     assert "PartitionFilters: [isnotnull(source" in back.filter("source = 'a'")._jdf.queryExecution().toString()
+
+
+def test_the_runs_of_a_day_share_files_and_are_replaced_one_by_one(spark, tmp_path):
+    path = os.path.join(str(tmp_path), "alerts")
+    ids = [f"2026010{day}-c{c:02d}" for day in (1, 2) for c in range(20)]
+    write = lambda rows, runs: store.write_runs(spark.createDataFrame(rows, "run_id string, n int"), path,
+                                                spark.createDataFrame([(r,) for r in runs], "run_id string"), few_rows=True)
+    back = lambda: sorted(map(tuple, store.read_back(spark, path).select("run_id", "n").collect()))
+    write([(r, 1) for r in ids], ids)
+    assert len([f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]) == 2
+    assert back() == [(r, 1) for r in ids]
+    # One run has other rows now, and the next has none any more.
+    write([(ids[3], 5), (ids[3], 6)], ids[3:5])
+    assert back() == sorted([(r, 1) for r in ids if r not in ids[3:5]] + [(ids[3], 5), (ids[3], 6)])
+
+
+def test_a_run_is_replaced_only_in_the_named_tables(spark, tmp_path):
+    path = os.path.join(str(tmp_path), "quarantine")
+    write = lambda *rows: store.write_runs(spark.createDataFrame(rows, "table_name string, run_id string, n int"), path)
+    write(("a", "20260101-c00", 1), ("a", "20260101-c01", 2), ("b", "20260101-c00", 3))
+    write(("a", "20260101-c00", 4))
+    assert sorted(r.n for r in store.read_back(spark, path).collect()) == [2, 3, 4]
