@@ -34,6 +34,9 @@ AGREE = 44
 # A block holds at most about this many documents and characters.
 BLOCK_DOCS = 512
 BLOCK_CHARS = 8_000_000
+# Bits in a bitmap of Spark, and the most bitmaps that are sent to the tasks (16 MB).
+BITMAP = 32768
+BITMAPS = 4096
 
 
 def shingle_sets(words: Words, size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -158,10 +161,30 @@ def _meeting_groups(groups: DataFrame) -> DataFrame:
     return met.join(hubs, "name").where("rep <> b").select(F.col("rep").alias("a"), "b").distinct()
 
 
+def _sift(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not among ``ids``, to be left out before a join moves them.
+
+    Tasks get 16 bits for each id instead of the ids, so about one other row
+    in 16 stays.  The bits have a greatest size; past it more rows stay.
+    """
+    maps = min(ids.count() * 16 // BITMAP + 1, BITMAPS)
+
+    def place(name: str) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(name), F.lit(maps * BITMAP))
+        return F.floor(bit / BITMAP).alias("map"), bit % BITMAP
+
+    number, bit = place("id")
+    bits = ids.select(number, bit.alias("bit")).groupBy("map").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    number, bit = place(key)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.select("*", number).join(F.broadcast(bits), "map")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def likely_links(groups: DataFrame, share: float = 0.8) -> DataFrame:
     """Links ``(a, b)`` that join all groups which may hold similar sets: those that meet and pass the filter."""
     meeting = components(_meeting_groups(groups))
-    rows = groups.join(meeting, F.col("rep") == F.col("id")).select(F.col("rep").alias("doc_id"), "n_shingles", "prefix", "component")
+    rows = _sift(groups, "rep", meeting).join(meeting, F.col("rep") == F.col("id")).select(F.col("rep").alias("doc_id"), "n_shingles", "prefix", "component")
     return (_in_blocks(rows, F.ceil(F.count("*") / BLOCK_DOCS)).groupBy("component", "i", "j")
             .applyInArrow(_filter(share), "a long, b long"))
 
@@ -189,7 +212,7 @@ def near_duplicates(docs: DataFrame, share: float = 0.8) -> DataFrame:
     within = members.join(reps, ["n_shingles", "head"]).where("member <> b").select(F.col("member").alias("a"), "b")
     likely = components(likely_links(groups, share).union(within))
 
-    known = texts.join(likely, F.col("doc_id") == F.col("id")).select("doc_id", "text", "component")
+    known = _sift(texts, "doc_id", likely).join(likely, F.col("doc_id") == F.col("id")).select("doc_id", "text", "component")
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum(F.length("text")) / BLOCK_CHARS))
     links = _in_blocks(known, blocks).groupBy("component", "i", "j").applyInArrow(_verify(share), "a long, b long")
     linked = components(links).toDF("member", "component_id")

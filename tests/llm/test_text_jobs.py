@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bidscope.llm import jaccard, licences, packing, quality, substrings, tokens, toxicity
@@ -175,3 +176,13 @@ def test_groups_of_equal_prefixes_are_made_once(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "likely_links", lambda groups, share: given.append(groups) or links(groups, share))
     jaccard.near_duplicates(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string"))
     assert "Aggregate" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sifting_keeps_every_wanted_text_and_few_others(spark):
+    texts = spark.range(40_000).select((F.col("id") * 7 - 90_000).alias("doc_id"), F.lit("x").alias("text"))
+    ids = texts.where("doc_id % 5 = 0").select(F.col("doc_id").alias("id"))
+    kept = jaccard._sift(texts, "doc_id", ids)
+    assert kept.columns == ["doc_id", "text"]
+    assert kept.where("doc_id % 5 = 0").count() == ids.count()
+    assert kept.where("doc_id % 5 <> 0").count() < 4_000
+    assert jaccard._sift(texts, "doc_id", ids.limit(0)).count() == 0
